@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartflow.functions.eventtime import event_time, utc_date_text
+from cartflow.functions.eventtime import event_time_from_parts, event_time_parts, utc_date_text
 from cartflow.functions.json import parse_struct, payload_text
 from cartflow.schemas import BASE_SCHEMA, TABLE_SCHEMA
 
@@ -58,8 +58,10 @@ def with_event_time(df: DataFrame, col: str = "timestamp", text_alias: str | Non
         df = df.withColumn(text_alias, F.col(col))
     order = df.columns
     others = [F.col(c) for c in order if c != col]
-    converted = F.struct(event_time(F.col(col)).alias(col))
-    return df.select(*others, F.inline_outer(F.array(converted))).select(*order)
+    parts = F.struct(event_time_parts(F.col(col)).alias("_time_parts"))
+    split = df.select(*others, F.inline_outer(F.array(parts)))
+    converted = F.struct(event_time_from_parts(F.col("_time_parts")).alias(col))
+    return split.select(*others, F.inline_outer(F.array(converted))).select(*order)
 
 
 def with_event_date(df: DataFrame, ts_col: str = "timestamp", alias: str = "event_date") -> DataFrame:

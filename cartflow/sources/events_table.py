@@ -2,8 +2,9 @@
 
 The table is a folder of Parquet files partitioned by ``event_type`` and then
 ``event_date``. It is always read with its declared schema, so partition
-values come back exactly as written (``' login'`` keeps its space and
-``event_date`` stays ``yyyy-MM-dd`` text, never an inferred date), and through
+values come back exactly as written (``' login'`` keeps its space, the empty
+type stays empty and ``event_date`` stays ``yyyy-MM-dd`` text, never an
+inferred date), and through
 the folder path, so a folder written by a streaming query is read through its
 commit log and never shows files of an unfinished batch.
 """
@@ -35,6 +36,10 @@ def read_events(
     the scan lists and opens only the matching folders.
     """
     df = spark.read.schema(schema).parquet(path)
+    # A partition value that is the empty string is stored as Hive's default
+    # partition and reads back null. The table never holds a null type (the
+    # landing gate requires one), so that partition can only be the empty type.
+    df = df.withColumn("event_type", F.coalesce(F.col("event_type"), F.lit("")))
     if types is not None:
         df = df.filter(F.col("event_type").isin(list(types)))
     if dates is not None:
