@@ -15,10 +15,10 @@ most common JSON kind of its values:
 Field names equal to a table column when compared case-insensitively are not
 new; new names are compared case-sensitively among themselves.
 
-Each nesting level is one distributed pass over the previous level's object
-values (written to the checkpoint folder); only the per-path kind counts,
-one row per distinct field path, reach the driver to be assembled into type
-names.
+Each nesting level is a distributed pass over the previous level's object
+values, which are few and are written to the checkpoint folder; only the
+per-path kind counts, one row per distinct field path, reach the driver to be
+assembled into type names.
 """
 
 from __future__ import annotations
@@ -65,12 +65,15 @@ def field_kind_counts(payloads: DataFrame, text_col: str = "payload") -> DataFra
     level = level.filter(tolerant_map(F.col("text")).isNotNull())
     counts: DataFrame | None = None
     while True:
-        entries = materialize(_entries(level))
+        entries = _entries(level)
         agg = entries.groupBy("path", "kind").agg(
-            F.count(F.lit(1)).alias("values"), F.max(F.col("fractional").cast("int")).cast("boolean").alias("fractional")
+            F.count(F.lit(1)).alias("values"),
+            F.max(F.col("fractional").cast("int")).cast("boolean").alias("fractional"),
         )
         counts = agg if counts is None else counts.unionByName(agg)
-        level = entries.filter(F.col("kind") == "object").select("path", "text")
+        # Only object values go one level down; they are few, so they are written
+        # out and the next level starts from the written copy.
+        level = materialize(entries.filter(F.col("kind") == "object").select("path", "text"))
         if level.isEmpty():
             return counts
 

@@ -14,6 +14,20 @@ def table_location(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` in the dataset ``folder``."""
-    return spark.read.parquet(table_location(folder, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure a scan offers at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A large table scans as thousands of file splits and is left alone. A table
+    stored as a few big row groups would otherwise parse its JSON on a few
+    cores while the rest idle, so it is redistributed round-robin first; this
+    is the same knob as a topic source's ``minPartitions``.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Batch read of table ``name`` in the dataset ``folder``, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_location(folder, name)), min_partitions)
