@@ -1,0 +1,114 @@
+"""Synthetic shop events for load tests.
+
+One wire message per input id, with six equally likely event types, each
+carrying its own fields in the producer's value ranges. Every value is drawn
+from a hash of ``(seed, id, field)``, so the output depends only on the ids
+and the seed: the same ids give the same events however the input is
+partitioned, on any cluster size. Event times are spread over an explicit
+``[start, end)`` range, which bounds the number of date partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartflow.schemas import TOPIC_SCHEMA
+
+# Value lists of the generated fields, in the producer's order.
+EVENT_TYPES = ["login", "product_view", "add_to_cart", "checkout", "payment_success", "payment_failure"]
+DEVICES = ["desktop", "mobile", "tablet"]
+LOGIN_METHODS = ["email_password", "google", "facebook"]
+CATEGORIES = ["electronics", "clothing", "books", "home"]
+REFERRERS = ["homepage", "search", "email", "ads"]
+PAYMENT_METHODS = ["credit_card", "paypal", "apple_pay"]
+FAILURE_REASONS = ["insufficient_funds", "invalid_card", "network_error"]
+# Filler vocabularies of our own for free-text fields.
+CITIES = ["Dayton", "Salem", "Fernhollow", "Millbrook", "Westerly", "Oakhurst", "Dunmere", "Quillon"]
+STATES = ["CA", "MA", "NY", "TX", "WA", "OH", "CO", "FL"]
+WORDS = ["atlas", "lamp", "sneakers", "mug", "novel", "rug", "blender", "backpack"]
+STREETS = ["Main St", "Oak Ave", "Cedar Ave", "Rowan Terrace"]
+
+
+def _u(seed: Column, field: str) -> Column:
+    """Uniform draw in [0, 1) from the first 32 bits of md5(seed, id, field)."""
+    h = F.md5(F.concat_ws("|", seed, F.col("id").cast("string"), F.lit(field)))
+    return F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(float(2 ** 32))
+
+
+def _int(seed: Column, field: str, lo: int, hi: int) -> Column:
+    return (F.lit(lo) + F.floor(_u(seed, field) * (hi - lo + 1))).cast("int")
+
+
+def _pick(seed: Column, field: str, values: list[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), _int(seed, field, 1, len(values)))
+
+
+def _money(seed: Column, field: str, lo: float, hi: float) -> Column:
+    return F.round(F.lit(lo) + _u(seed, field) * (hi - lo), 2)
+
+
+def _uuid(seed: Column, field: str) -> Column:
+    h = F.md5(F.concat_ws("|", seed, F.col("id").cast("string"), F.lit(field)))
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def synthesize_events(ids: DataFrame, seed: int, start: str, end: str, topic: str = "shop_events",
+                      partitions: int = 1) -> DataFrame:
+    """Topic-shaped messages, one per row of ``ids`` (column ``id``), keyed by session id.
+
+    ``start`` and ``end`` are ISO timestamps (UTC) bounding the event times.
+    """
+    s = F.lit(str(seed))
+    t0 = F.unix_micros(F.to_timestamp(F.lit(start)))
+    t1 = F.unix_micros(F.to_timestamp(F.lit(end)))
+    ts = F.timestamp_micros((t0 + F.floor(_u(s, "timestamp") * (t1 - t0))).cast("long"))
+    et = _pick(s, "event_type", EVENT_TYPES)
+
+    def only(types, value):
+        return F.when(et.isin(types), value)
+
+    pay = ["payment_success", "payment_failure"]
+    session = _uuid(s, "session_id")
+    fields = [
+        _uuid(s, "event_id").alias("event_id"), et.alias("event_type"),
+        _int(s, "user_id", 1000, 999999).alias("user_id"),
+        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"), session.alias("session_id"),
+        _pick(s, "location", CITIES).alias("location"), _pick(s, "device", DEVICES).alias("device"),
+        only(["login"], F.format_string("198.51.%d.%d", _int(s, "ip3", 0, 255), _int(s, "ip4", 1, 254))).alias("ip_address"),
+        only(["login"], _pick(s, "login_method", LOGIN_METHODS)).alias("login_method"),
+        only(["login"], F.format_string("agent/%d", _int(s, "user_agent", 1, 20))).alias("user_agent"),
+        only(["login"], _u(s, "success") < 0.5).alias("success"),
+        only(["product_view", "add_to_cart"], F.format_string("P%d", _int(s, "product_id", 1000, 9999))).alias("product_id"),
+        only(["product_view"], _pick(s, "category", CATEGORIES)).alias("category"),
+        only(["product_view"], _pick(s, "search_query", WORDS)).alias("search_query"),
+        only(["product_view"], _pick(s, "referrer", REFERRERS)).alias("referrer"),
+        only(["product_view"], _int(s, "duration_seconds", 10, 300)).alias("duration_seconds"),
+        only(["add_to_cart"], _int(s, "quantity", 1, 5)).alias("quantity"),
+        only(["add_to_cart"], _money(s, "price", 10, 500)).alias("price"),
+        only(["add_to_cart", "checkout"] + pay, _uuid(s, "cart_id")).alias("cart_id"),
+        only(["add_to_cart"], _u(s, "was_wishlist_item") < 0.5).alias("was_wishlist_item"),
+        only(["checkout"], _int(s, "total_items", 1, 10)).alias("total_items"),
+        only(["checkout"], _money(s, "total_value", 50, 1000)).alias("total_value"),
+        only(["checkout"], F.struct(
+            F.format_string("%d %s", _int(s, "street_no", 1, 9999), _pick(s, "street", STREETS)).alias("street"),
+            _pick(s, "city", CITIES).alias("city"), _pick(s, "state", STATES).alias("state"),
+            F.lpad(_int(s, "zip", 501, 99950).cast("string"), 5, "0").alias("zip"),
+        )).alias("shipping_address"),
+        only(["checkout"], _pick(s, "payment_method_selected", PAYMENT_METHODS)).alias("payment_method_selected"),
+        only(pay, _uuid(s, "order_id")).alias("order_id"),
+        only(pay, _money(s, "amount", 50, 1000)).alias("amount"),
+        only(pay, _pick(s, "payment_method", PAYMENT_METHODS)).alias("payment_method"),
+        only(pay, _uuid(s, "transaction_id")).alias("transaction_id"),
+        only(["payment_failure"], _pick(s, "failure_reason", FAILURE_REASONS)).alias("failure_reason"),
+    ]
+    return ids.select(
+        session.cast("binary").alias("key"),
+        F.to_json(F.struct(*fields)).cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64(session), F.lit(partitions)).cast("int").alias("partition"),
+        F.col("id").cast("long").alias("offset"),
+        ts.alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_SCHEMA.fields])

@@ -1,0 +1,28 @@
+from collections import Counter
+
+from cartflow.operators.synthetic import synthesize_events
+from cartflow.plans.landing import landed_rows
+
+
+def test_same_ids_give_same_events_whatever_the_partitioning(spark, mid_dir):
+    import os
+
+    # The ids are the event ids of a shared table, so the work grows with it.
+    ids = spark.read.parquet(os.path.join(mid_dir, "events.parquet")).selectExpr("event_id AS id")
+    a = synthesize_events(ids.repartition(1), 7, "2024-03-01T00:00:00", "2024-04-01T00:00:00")
+    b = synthesize_events(ids.repartition(13), 7, "2024-03-01T00:00:00", "2024-04-01T00:00:00")
+    assert Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())
+
+
+def test_synthetic_events_all_land_in_range(spark, mid_dir):
+    import os
+
+    ids = spark.read.parquet(os.path.join(mid_dir, "events.parquet")).selectExpr("event_id AS id")
+    msgs = synthesize_events(ids, 1, "2024-03-01T00:00:00", "2024-03-08T00:00:00")
+    landed = landed_rows(msgs)
+    assert landed.count() == ids.count()
+    dates = {r.event_date for r in landed.select("event_date").distinct().collect()}
+    assert dates <= {f"2024-03-0{d}" for d in range(1, 8)}
+    types = Counter(r.event_type for r in landed.select("event_type").collect())
+    assert set(types) == {"login", "product_view", "add_to_cart", "checkout", "payment_success", "payment_failure"}
+    assert min(types.values()) > ids.count() / 6 * 0.8
