@@ -140,12 +140,17 @@ def sql_type(dt: T.DataType) -> str:
 
 
 def evolved_schema(current: T.StructType, discovered: list[tuple[str, str]]) -> T.StructType:
-    """``current`` followed by each discovered ``(name, type)`` not already present, alphabetically."""
+    """``current`` followed by each discovered ``(name, type)`` it lacks, alphabetically.
+
+    Names are compared case-insensitively, as the catalog does: a name equal
+    to a column or to an earlier new name but for case is not added again.
+    """
     have = {f.name.lower() for f in current.fields}
-    extra = [
-        T.StructField(n, _ddl_type(t), True)
-        for n, t in sorted(discovered) if n.lower() not in have
-    ]
+    extra = []
+    for n, t in sorted(discovered):
+        if n.lower() not in have:
+            have.add(n.lower())
+            extra.append(T.StructField(n, _ddl_type(t), True))
     return T.StructType(list(current.fields) + extra)
 
 
@@ -153,6 +158,14 @@ def _ddl_type(type_name: str) -> T.DataType:
     return T.StructType.fromDDL(f"x {type_name}").fields[0].dataType
 
 
-def schema_report(schema: T.StructType, partition_by=PARTITION_COLUMNS) -> list[tuple[int, str, str, bool]]:
-    """``(position, column_name, data_type, is_partition)`` per column."""
-    return [(i + 1, f.name, sql_type(f.dataType), f.name in partition_by) for i, f in enumerate(schema.fields)]
+def schema_report(schema: T.StructType, partition_by=PARTITION_COLUMNS,
+                  discovered: list[tuple[str, str]] | None = None) -> list[tuple[int, str, str, bool]]:
+    """``(position, column_name, data_type, is_partition)`` per column of ``schema``.
+
+    With ``discovered``, positions after the current columns list every
+    discovered ``(name, type)`` alphabetically, as found.
+    """
+    cols = [(f.name, sql_type(f.dataType)) for f in schema.fields]
+    if discovered is not None:
+        cols += sorted(discovered)
+    return [(i + 1, n, t, n in partition_by) for i, (n, t) in enumerate(cols)]

@@ -79,7 +79,8 @@ def evolve_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     found = [(r.field_name, r.data_type) for r in discover_new_fields(spark, data_dir).collect()]
     wider = evolved_schema(TABLE_SCHEMA, found)
     add_columns(spark, name, T.StructType(wider.fields[len(TABLE_SCHEMA.fields):]))
-    return spark.createDataFrame(schema_report(wider), "position int, column_name string, data_type string, is_partition boolean")
+    report = schema_report(TABLE_SCHEMA, discovered=found)
+    return spark.createDataFrame(report, "position int, column_name string, data_type string, is_partition boolean")
 
 
 def land_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
