@@ -131,3 +131,48 @@ def test_publish_then_land(spark, scratch):
     assert read_events(spark, run.table_path).count() == 2
     rejected = spark.read.parquet(wh.quarantine_path("requests")).collect()
     assert [r.errors for r in rejected] == [["body"]]
+
+
+def _python_envelope(body):
+    """A plain restatement of the envelope contract, for comparison on real request logs."""
+    import re
+
+    def no_constants(_):
+        raise ValueError("not standard JSON")
+
+    try:
+        doc = json.loads(body, parse_constant=no_constants)
+    except (ValueError, TypeError):
+        return ["body"], None
+    if not isinstance(doc, dict):
+        return ["body"], None
+    errors, uid = [], None
+    for name in ENVELOPE_FIELDS:
+        v = doc.get(name)
+        if name == "user_id":
+            if isinstance(v, bool):
+                uid = int(v)
+            elif isinstance(v, int):
+                uid = v
+            elif isinstance(v, float) and v.is_integer():
+                uid = int(v)
+            elif isinstance(v, str) and re.fullmatch(r"[ \t\n\r\f\v]*([+-]?[0-9]+)(?:\.0*)?[ \t\n\r\f\v]*", v):
+                uid = int(re.fullmatch(r"[ \t\n\r\f\v]*([+-]?[0-9]+)(?:\.0*)?[ \t\n\r\f\v]*", v).group(1))
+            if uid is None or not (-(2 ** 63) <= uid < 2 ** 63):
+                errors.append(name)
+                uid = None
+        elif not isinstance(v, str):
+            errors.append(name)
+    return errors, uid
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_envelope_matches_a_plain_restatement(spark, data_root, which):
+    reqs = spark.read.parquet(os.path.join(data_root, which, "api_requests.parquet"))
+    got = {r.request_id: r.errors for r in ingest.validate_envelope(reqs).collect()}
+    values = {r.request_id: json.loads(bytes(r.value))["user_id"] for r in ingest.encode_messages(reqs).collect()}
+    for r in reqs.select("request_id", "body").collect():
+        errors, uid = _python_envelope(r.body)
+        assert got[r.request_id] == errors, r.body[:200]
+        if not errors:
+            assert values[r.request_id] == uid, r.body[:200]
