@@ -8,12 +8,12 @@ operator gives the file-backed stream the broker's guarantee: a message,
 identified by ``(topic, partition, offset)``, passes at most once for the
 life of the checkpoint.
 
-State is one short list of consumed offset ranges per topic partition
-(``[first, last]`` pairs; a sound topic needs one pair), kept in the
-streaming state store of the query's checkpoint. It therefore survives
-restarts and lost executors, and stays a few bytes per partition however
-much data flows. The per-partition work is grouped by topic partition, the
-same parallelism as a broker source.
+State is one short list of consumed offset ranges (``[first, last]`` pairs;
+a sound topic needs one) per block of ``BLOCK`` consecutive offsets of a topic
+partition, kept in the streaming state store of the query's checkpoint. It
+therefore survives restarts and lost executors, and stays a few bytes per
+million messages. Grouping by block rather than by whole partition spreads a
+hot partition's batch over several tasks.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 STATE_SCHEMA = T.StructType([T.StructField("ranges", T.StringType())])
+BLOCK = 1 << 20
 
 # Ship this module's functions to the Python workers by value, so executors
 # need only pandas and numpy, not an installed copy of this package.
@@ -79,13 +81,14 @@ def _filter_group(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
         if len(fresh):
             ranges = _merge(ranges, _runs(np.sort(fresh["offset"].to_numpy(dtype=np.int64))))
             changed = True
-            yield fresh
+            yield fresh.drop(columns=["_block"])
     if changed:
         state.update((json.dumps(ranges),))
 
 
 def drop_consumed(messages: DataFrame) -> DataFrame:
     """Streaming topic messages, each ``(topic, partition, offset)`` passed at most once."""
-    return messages.groupBy("topic", "partition").applyInPandasWithState(
+    blocked = messages.withColumn("_block", F.floor(F.col("offset") / F.lit(BLOCK)))
+    return blocked.groupBy("topic", "partition", "_block").applyInPandasWithState(
         _filter_group, messages.schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
     )
