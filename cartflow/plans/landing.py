@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.catalog import Warehouse, run_warehouse
+from cartflow.operators.analytics import count_by_type
 from cartflow.operators.parse import conform, decode_payload, parse_events, parse_messages
 from cartflow.operators.quality import (
     LOST, OUTCOMES, REJECT_REASONS, count_outcomes, lands, lost_fault, outcome, reject_reason,
@@ -119,6 +120,12 @@ def land_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, run.table_path)
 
 
+def landed_count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship count over a fresh batch landing of the topic: landed rows per type."""
+    run = land_messages(read_table(spark, data_dir, "event_messages"), run_warehouse(spark, "landed_count_by_type"))
+    return count_by_type(read_events(spark, run.table_path).select("event_type"))
+
+
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic and return its quarantine: every message that did not land."""
     run = land_messages(read_table(spark, data_dir, "event_messages"), run_warehouse(spark, "quarantine_rejects"))
