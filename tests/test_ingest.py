@@ -176,3 +176,34 @@ def test_envelope_matches_a_plain_restatement(spark, data_root, which):
         assert got[r.request_id] == errors, r.body[:200]
         if not errors:
             assert values[r.request_id] == uid, r.body[:200]
+
+
+def test_stream_publishing_equals_batch(spark, scratch):
+    from cartflow.streaming.publisher import start_publisher
+
+    bodies = [json.dumps(variant(event_id=f"r{i}", session_id=f"s{i % 3}")) for i in range(12)] + ["bad"]
+    df = spark.createDataFrame([(i, dt_now(), "10.0.0.1", b) for i, b in enumerate(bodies)],
+                               "request_id long, received_at timestamp, client_ip string, body string")
+    src = os.path.join(scratch, "requests")
+    df.repartition(3).write.parquet(src)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    q = start_publisher(spark, src, wh.topic_path("t"), wh.quarantine_path("r"), wh.checkpoint_path("p"),
+                        partitions=2, max_files_per_trigger=1)
+    q.awaitTermination()
+    streamed = read_topic_batch(spark, wh.topic_path("t"))
+    assert sorted(bytes(r.value) for r in streamed.collect()) == sorted(
+        bytes(r.value) for r in ingest.encode_messages(df).collect())
+    per_part = {}
+    for r in streamed.collect():
+        per_part.setdefault(r.partition, []).append(r.offset)
+    assert all(sorted(v) == list(range(len(v))) for v in per_part.values())
+    # Restarting on the same checkpoint publishes nothing again.
+    q = start_publisher(spark, src, wh.topic_path("t"), wh.quarantine_path("r"), wh.checkpoint_path("p"), partitions=2)
+    q.awaitTermination()
+    assert read_topic_batch(spark, wh.topic_path("t")).count() == 12
+
+
+def dt_now():
+    import datetime
+
+    return datetime.datetime(2024, 3, 1, tzinfo=datetime.timezone.utc)
