@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cartflow.functions.json import parse_struct, payload_text
+from cartflow.functions.json import payload_text
 from cartflow.operators.joins import sized_join
+from cartflow.operators.parse import parse_events
 from cartflow.schemas import BASE_SCHEMA
 
-import pyspark.sql.types as T
-
 
 def _fingerprint(*cols: str) -> list[Column]:
     out = []
@@ -75,11 +75,8 @@ def key_mismatch_messages(messages: DataFrame) -> DataFrame:
     no shuffle.
     """
     schema = T.StructType([BASE_SCHEMA["session_id"]])
-    parsed = messages.select(
-        "partition", "offset",
-        payload_text("key").alias("key"),
-        parse_struct(payload_text("value"), schema)["session_id"].alias("session_id"),
-    )
+    decoded = messages.select("partition", "offset", payload_text("key").alias("key"), payload_text("value").alias("payload"))
+    parsed = parse_events(decoded, schema, keep=("partition", "offset", "key"))
     return parsed.filter(~F.col("key").eqNullSafe(F.col("session_id")))
 
 

@@ -25,7 +25,7 @@ READ_DATES = ("2024-02-10", "2024-02-16")
 
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets, size and create-time span of each topic partition."""
-    return audit.topic_partition_summary(read_table(spark, data_dir, "event_messages"))
+    return audit.topic_partition_summary(read_table(spark, data_dir, "event_messages", spread_out=False))
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +41,14 @@ def key_mismatch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the topic read after a restart re-read, changed and added, per partition."""
     return audit.restart_overlap(
-        read_table(spark, data_dir, "event_messages"), read_table(spark, data_dir, "message_tail")
+        read_table(spark, data_dir, "event_messages", spread_out=False),
+        read_table(spark, data_dir, "message_tail", spread_out=False),
     )
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids occurring more than once in the events table."""
-    return audit.duplicate_event_ids(read_table(spark, data_dir, "event_history"))
+    return audit.duplicate_event_ids(read_table(spark, data_dir, "event_history", spread_out=False))
 
 
 def retried_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +58,17 @@ def retried_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship query: rows per event type in the events table."""
-    return analytics.count_by_type(read_table(spark, data_dir, "event_history"))
+    return analytics.count_by_type(read_table(spark, data_dir, "event_history", spread_out=False))
 
 
 def count_by_type_and_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event type and day, reading only the two partition columns."""
-    return analytics.count_by_type_and_date(read_table(spark, data_dir, "event_history"))
+    return analytics.count_by_type_and_date(read_table(spark, data_dir, "event_history", spread_out=False))
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions of the events table with their size and time span."""
-    return analytics.partition_inventory(read_table(spark, data_dir, "event_history"))
+    return analytics.partition_inventory(read_table(spark, data_dir, "event_history", spread_out=False))
 
 
 def read_events_pruned(
@@ -83,7 +84,7 @@ def read_events_pruned(
     only the matching folders are listed and scanned.
     """
     path = run_warehouse(spark, "read_events_pruned").table_path("events")
-    write_events(conform(read_table(spark, data_dir, "event_history"), TABLE_SCHEMA), path)
+    write_events(conform(read_table(spark, data_dir, "event_history", spread_out=False), TABLE_SCHEMA), path)
     return read_events(spark, path, types=types, dates=dates)
 
 

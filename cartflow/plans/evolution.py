@@ -53,13 +53,17 @@ def stage_full_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_coverage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event type, how many payloads carry each top-level field with a non-null value."""
+    """Per event type, how many payloads carry each top-level field with a non-null value.
+
+    Both readings of a payload (its type, its field map) are made once per
+    row inside a generator, so the object filter cannot copy them.
+    """
     messages = read_table(spark, data_dir, "event_messages").select(payload_text("value").alias("payload"))
-    fields = tolerant_map(F.col("payload"))
-    typed = messages.select(
+    both = F.struct(
         parse_struct(F.col("payload"), T.StructType([BASE_SCHEMA["event_type"]]))["event_type"].alias("event_type"),
-        fields.alias("_fields"),
-    ).filter(F.col("_fields").isNotNull())
+        tolerant_map(F.col("payload")).alias("_fields"),
+    )
+    typed = messages.select(F.inline(F.array(both))).filter(F.col("_fields").isNotNull())
     present = typed.select("event_type", F.explode("_fields").alias("field_name", "_v")).filter(F.col("_v").isNotNull())
     return present.groupBy("event_type", "field_name").agg(F.count(F.lit(1)).alias("messages")).withColumn(
         "in_table", F.col("field_name").isin(list(TABLE_COLUMNS))
@@ -96,7 +100,7 @@ def land_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _history_table(spark: SparkSession, data_dir: str, path: str) -> None:
     """Lay ``event_history`` down as the partitioned events table at ``path``."""
-    write_events(conform(read_table(spark, data_dir, "event_history"), TABLE_SCHEMA), path)
+    write_events(conform(read_table(spark, data_dir, "event_history", spread_out=False), TABLE_SCHEMA), path)
 
 
 def append_to_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +142,7 @@ def land_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     stop. Rows landed before the change read null in the new columns.
     """
     wh = run_warehouse(spark, "land_with_schema_evolution")
-    history = read_table(spark, data_dir, "event_history")
+    history = read_table(spark, data_dir, "event_history", spread_out=False)
     current = conform(history, TABLE_SCHEMA).schema
     first = LandingConfig(source=_source(data_dir, "event_messages"), warehouse=wh.root)
     pipe = _run(spark, first)

@@ -22,12 +22,20 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     cores while the rest idle, so it is redistributed round-robin first; this
     is the same knob as a topic source's ``minPartitions``.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) plan as they are
+        return df
+    return df.repartition(want) if have < want else df
 
 
-def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:
-    """Batch read of table ``name`` in the dataset ``folder``, spread over the cluster's cores."""
-    return spread(spark.read.parquet(table_location(folder, name)), min_partitions)
+def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = True,
+               min_partitions: int | None = None) -> DataFrame:
+    """Batch read of table ``name`` in the dataset ``folder``.
+
+    With ``spread_out`` (for jobs that parse JSON per row) a narrow scan is
+    spread over the cluster's cores; plain scans and aggregations leave it off.
+    """
+    df = spark.read.parquet(table_location(folder, name))
+    return spread(df, min_partitions) if spread_out else df
