@@ -127,6 +127,11 @@ def add_columns(spark: SparkSession, name: str, columns: T.StructType) -> list[s
     return [f.name for f in new]
 
 
+def evolve_table(spark: SparkSession, name: str, schema: T.StructType) -> list[str]:
+    """Bring table ``name`` up to ``schema`` by adding the columns it lacks (add-only)."""
+    return add_columns(spark, name, schema)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
