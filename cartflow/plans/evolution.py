@@ -21,7 +21,7 @@ from cartflow.operators.quality import lands
 from cartflow.plans.landing import land_messages
 from cartflow.plans.streams import _run, _source
 from cartflow.schemas import (
-    BASE_SCHEMA, FULL_SCHEMA, FULL_TABLE_SCHEMA, PARTITION_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA,
+    BASE_SCHEMA, FULL_SCHEMA, FULL_TABLE_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMA,
     WIDENED_COLUMNS,
 )
 from cartflow.sinks.events_table import write_events
@@ -144,10 +144,9 @@ def land_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = run_warehouse(spark, "land_with_schema_evolution")
     history = read_table(spark, data_dir, "event_history", spread_out=False)
     current = conform(history, TABLE_SCHEMA).schema
-    first = LandingConfig(source=_source(data_dir, "event_messages"), warehouse=wh.root)
-    pipe = _run(spark, first)
-    name = _table_name(spark, "events_evolving")
-    ensure_table(spark, name, current, pipe.table_path, PARTITION_COLUMNS)
+    first = LandingConfig(source=_source(data_dir, "event_messages"), warehouse=wh.root, table_schema=current)
+    _run(spark, first)
+    name = first.catalog_name
     found = [(r.field_name, r.data_type) for r in discover_fields(read_table(spark, data_dir, "event_messages"), current).collect()]
     wider = evolved_schema(current, found)
     added = T.StructType(wider.fields[len(current.fields):])

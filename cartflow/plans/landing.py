@@ -32,7 +32,6 @@ from cartflow.sources.dataset import read_table
 from cartflow.sources.events_table import read_events
 
 GATE_SCHEMA = T.StructType([BASE_SCHEMA[name] for name in REQUIRED_FIELDS])
-QUARANTINE_COLUMNS = ("partition", "offset", "value", "reason")
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()),

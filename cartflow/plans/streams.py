@@ -23,6 +23,9 @@ def _source(data_dir: str, *names: str) -> str:
 
 
 def _run(spark: SparkSession, config: LandingConfig):
+    if config.catalog_name is None:
+        # Each run has its own warehouse; name its table after the run folder.
+        config.catalog_name = f"shop.events_{config.warehouse.rstrip('/').rsplit('-', 1)[-1]}"
     pipe = start_pipeline(spark, config)
     pipe.drain()
     return pipe

@@ -64,6 +64,7 @@ class LandingConfig:
     parse_schema: T.StructType = BASE_SCHEMA
     table_schema: T.StructType = TABLE_SCHEMA
     source_options: dict = field(default_factory=dict)
+    catalog_name: str | None = None  # defaults to `namespace`.`table`
 
 
 def _trigger(writer, config: LandingConfig):
@@ -170,8 +171,8 @@ def start_pipeline(spark: SparkSession, config: LandingConfig) -> LandingPipelin
     _check_pairing(spark, pipe.quarantine_path, quarantine_cp)
 
     ensure_namespace(spark, config.namespace)
-    ensure_table(spark, f"`{config.namespace}`.`{config.table}`", config.table_schema, pipe.table_path,
-                 PARTITION_COLUMNS, config.table_format)
+    name = config.catalog_name or f"`{config.namespace}`.`{config.table}`"
+    ensure_table(spark, name, config.table_schema, pipe.table_path, PARTITION_COLUMNS, config.table_format)
 
     landed = conform(parse_messages(topic_stream(spark, config), config.parse_schema, keep=()).filter(lands()),
                      config.table_schema)
