@@ -21,7 +21,7 @@ def topic(spark, payloads, partition=0, start=0, keys=None, topic_name="shop_eve
     return spark.createDataFrame(rows, TOPIC_SCHEMA)
 
 
-# One valid event per type; together they use all 29 wire fields.
+# One valid event per type; together they use all 29 wire fields. Made up for the tests.
 SAMPLE_EVENTS = [
     {"event_id": "e1", "event_type": "login", "user_id": 1001, "timestamp": "2024-03-05T23:50:00", "session_id": "s1",
      "location": "Dayton", "device": "mobile", "ip_address": "192.0.2.1", "login_method": "google",

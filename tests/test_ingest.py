@@ -14,6 +14,7 @@ from cartflow.sources.events_table import read_events
 from cartflow.sources.topic import read_topic_batch
 from helpers import variant
 
+# Request bodies made up for the tests, broken ones included on purpose.
 ENVELOPE_CASES = [
     (variant(drop="event_id"), ["event_id"]),
     (variant(event_type=None), ["event_type"]),

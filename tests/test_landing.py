@@ -14,7 +14,8 @@ from cartflow.schemas import TABLE_COLUMNS
 from cartflow.sources.events_table import read_events
 from helpers import SAMPLE_EVENTS, topic, variant
 
-# Edge cases: change to the add-to-cart sample -> fate when put straight on the topic.
+# Edge cases, made up for the tests (including the deliberately broken payloads):
+# change to the add-to-cart sample -> fate when put straight on the topic.
 # "lost" rows reach neither the table nor the invalid stream; the quarantine takes them.
 EDGE_CASES = [
     (variant(drop="event_id"), "invalid", "missing_event_id"),
