@@ -20,9 +20,29 @@ from pyspark.sql import functions as F
 from cartflow.schemas import PARTITION_COLUMNS
 
 
-def cluster_by_partition(df: DataFrame, partition_by: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
-    """Group rows of a partition together before a partitioned write (skew-aware with AQE)."""
-    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+def cluster_by_partition(df: DataFrame, partition_by: Sequence[str] = PARTITION_COLUMNS,
+                         salt_buckets: int = 4) -> DataFrame:
+    """Group rows of a partition together before a partitioned write.
+
+    With adaptive execution this is ``rebalance``, which sizes the output by
+    volume and splits a hot partition. Without it, a small salt spreads each
+    partition over at most ``salt_buckets`` tasks (and files).
+    """
+    if not partition_by:
+        return df
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df.hint("rebalance", *[F.col(c) for c in partition_by])
+    return salt_by_partition(df, partition_by, salt_buckets)
+
+
+def salt_by_partition(df: DataFrame, partition_by: Sequence[str] = PARTITION_COLUMNS, buckets: int = 4) -> DataFrame:
+    """Hash rows by partition plus a small salt: at most ``buckets`` tasks and files per partition.
+
+    For plans without adaptive execution (streaming micro-batches), where a
+    plain hash on the partition columns would put a hot partition on one task.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
 
 
 def write_events(

@@ -34,6 +34,7 @@ from cartflow.operators.parse import conform, parse_messages
 from cartflow.operators.quality import invalid_records, lands, reject_reason
 from cartflow.plans.landing import GATE_SCHEMA, outcome_counters
 from cartflow.schemas import BASE_SCHEMA, PARTITION_COLUMNS, TABLE_SCHEMA
+from cartflow.sinks.events_table import salt_by_partition
 from cartflow.sources.topic import read_topic
 from cartflow.streaming.offsets import drop_consumed
 
@@ -75,18 +76,6 @@ def _trigger(writer, config: LandingConfig):
     return writer
 
 
-def spread_partitions(df: DataFrame, files_per_partition: int, partition_by=PARTITION_COLUMNS) -> DataFrame:
-    """Group a micro-batch by table partition, each split over at most ``files_per_partition`` tasks.
-
-    Streaming batches run without adaptive execution, so a plain hash on the
-    partition columns would put a hot partition (one busy session's days) on
-    a single task; a small salt bounds both the files per partition and the
-    rows per task.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
-
-
 @dataclass
 class LandingPipeline:
     """The running queries of one landing deployment."""
@@ -176,7 +165,7 @@ def start_pipeline(spark: SparkSession, config: LandingConfig) -> LandingPipelin
 
     landed = conform(parse_messages(topic_stream(spark, config), config.parse_schema, keep=()).filter(lands()),
                      config.table_schema)
-    landed = spread_partitions(landed, config.files_per_partition)
+    landed = salt_by_partition(landed, PARTITION_COLUMNS, config.files_per_partition)
     w = (landed.writeStream.queryName(TABLE_QUERY).outputMode("append").format(config.table_format)
          .partitionBy(*PARTITION_COLUMNS).option("path", pipe.table_path).option("checkpointLocation", table_cp))
     pipe.queries[TABLE_QUERY] = _trigger(w, config).start()
