@@ -126,17 +126,18 @@ def restart_overlap(messages: DataFrame, tail: DataFrame, max_bound_terms: int =
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Event ids found in more than one row, with their copies and distinct full rows.
 
-    Two aggregations: by (id, whole row), which folds exact copies map-side,
-    then by id over those few rows. Nulls equal nulls and NaN equals NaN, as
-    in any Spark grouping.
+    First the ids alone are counted (a narrow shuffle of ids), then only the
+    rows of repeated ids are grouped by their whole content, which folds exact
+    copies map-side. Nulls equal nulls and NaN equals NaN, as in any Spark
+    grouping.
     """
-    row = F.struct(*[F.col(c) for c in events.columns])
-    per_row = events.groupBy(F.col("event_id"), row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_row.groupBy("event_id")
-        .agg(F.sum("_n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
-        .filter(F.col("copies") > 1)
+    repeated = (
+        events.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     )
+    rows = sized_join(events, repeated, "event_id")
+    row = F.struct(*[F.col(c) for c in events.columns])
+    per_row = rows.groupBy("event_id", "copies", row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy("event_id", "copies").agg(F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def retried_requests(requests: DataFrame) -> DataFrame:

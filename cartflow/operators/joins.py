@@ -1,14 +1,15 @@
 """Joins whose small side is broadcast only after its size has been measured.
 
-The small side is first written to the cluster's checkpoint folder, which
-cuts its lineage (a lost executor does not recompute it) and makes counting
-it cheap. It is then broadcast when it holds at most ``max_rows`` rows;
+The small side is first written to the cluster's shared folder, which cuts
+its lineage (a lost executor does not recompute it) and makes counting it
+cheap. It is then broadcast when it holds at most ``max_rows`` rows;
 beyond that the join falls back to a shuffle join, so a small side that grows
 with the data never overwhelms the driver or the executors.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,15 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the cluster's shared folder and continue from it.
+
+    This cuts the lineage (a lost executor does not recompute the inputs),
+    computes ``df`` once, and lets a count read the files' footers.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def sized_join(
