@@ -66,6 +66,7 @@ class LandingConfig:
     table_schema: T.StructType = TABLE_SCHEMA
     source_options: dict = field(default_factory=dict)
     catalog_name: str | None = None  # defaults to `namespace`.`table`
+    state_partitions: int | None = None  # shuffle partitions of a new checkpoint's stateful steps
 
 
 def _trigger(writer, config: LandingConfig):
@@ -150,7 +151,23 @@ def _check_pairing(spark: SparkSession, sink_path: str, checkpoint: str) -> None
 
 
 def start_pipeline(spark: SparkSession, config: LandingConfig) -> LandingPipeline:
-    """Start the landing queries. Fails before starting when no warehouse root is set."""
+    """Start the landing queries. Fails before starting when no warehouse root is set.
+
+    ``state_partitions`` sets how many partitions the once-per-offset state
+    and the write shuffle use; a new checkpoint records it, and a resumed one
+    keeps the number it was started with.
+    """
+    if config.state_partitions is None:
+        return _start(spark, config)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(config.state_partitions))
+    try:
+        return _start(spark, config)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _start(spark: SparkSession, config: LandingConfig) -> LandingPipeline:
     wh = warehouse_from_conf(spark, config.warehouse, config.namespace)
     pipe = LandingPipeline(spark, wh, config)
     table_cp = wh.checkpoint_path(TABLE_QUERY)
