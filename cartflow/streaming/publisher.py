@@ -6,14 +6,15 @@ beside it, exactly as the batch publisher does. For a topic folder the
 offsets of a batch continue after those already written, so a stream and a
 batch over the same requests publish the same messages.
 
-A batch records a marker after both appends succeed, and a batch replayed
-after a restart finds its marker and is skipped, so a completed batch is never
-published twice. (A Kafka topic needs no marker: its sink is the broker.)
+A batch records a marker after both appends succeed, holding its accepted and
+rejected counts (the endpoint's per-request outcome, counted per batch); a
+batch replayed after a restart finds its marker and is skipped, so a completed
+batch is never published twice. (A Kafka topic needs no marker: its sink is the broker.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.catalog import path_exists
@@ -45,8 +46,11 @@ def start_publisher(
         marker = f"{markers}/batch={batch_id}"
         if path_exists(spark, marker):
             return
-        publish(batch, topic_path, rejects_path, partitions=partitions)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+        seen = Observation(f"ingest_outcomes_{batch_id}")
+        publish(batch, topic_path, rejects_path, partitions=partitions, observation=seen)
+        counts = seen.get
+        spark.createDataFrame([(batch_id, counts.get("accepted", 0), counts.get("rejected", 0))],
+                              "batch_id long, accepted long, rejected long").write.mode("overwrite").parquet(marker)
 
     w = requests.writeStream.queryName(PUBLISH_QUERY).option("checkpointLocation", checkpoint).foreachBatch(publish_batch)
     if available_now:

@@ -208,3 +208,18 @@ def dt_now():
     import datetime
 
     return datetime.datetime(2024, 3, 1, tzinfo=datetime.timezone.utc)
+
+
+def test_stream_publisher_records_outcomes_per_batch(spark, scratch):
+    from cartflow.streaming.publisher import start_publisher
+
+    bodies = [json.dumps(variant(event_id=f"r{i}")) for i in range(5)] + ["bad", "[]"]
+    df = spark.createDataFrame([(i, dt_now(), "10.0.0.1", b) for i, b in enumerate(bodies)],
+                               "request_id long, received_at timestamp, client_ip string, body string")
+    src = os.path.join(scratch, "requests")
+    df.write.parquet(src)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    q = start_publisher(spark, src, wh.topic_path("t"), wh.quarantine_path("r"), wh.checkpoint_path("p"))
+    q.awaitTermination()
+    marks = spark.read.parquet(wh.topic_path("t") + "_published").collect()
+    assert sum(m.accepted for m in marks) == 5 and sum(m.rejected for m in marks) == 2
