@@ -98,8 +98,3 @@ def variant_kind(v: Column) -> Column:
         .when(s.startswith("ARRAY"), "array")
         .otherwise("number")
     )
-
-
-def variant_json(v: Column) -> Column:
-    """JSON text of a variant value (strings quoted, ``null`` for JSON null)."""
-    return F.to_json(v)

@@ -126,3 +126,22 @@ def test_batch_landing_matches_brute_force(spark, mid_dir):
     ).select(*[times["timestamp"] if c == "timestamp" else F.col(c) for c in TABLE_COLUMNS])
     got = landed_rows(spark.read.parquet(os.path.join(mid_dir, "event_messages.parquet")))
     assert _norm(got.collect()) == _norm(expect.collect())
+
+
+def test_building_blocks_compose_the_gate(spark):
+    """The null gate and the invalid filter, composed by hand from the public steps."""
+    from cartflow.operators.parse import decode_payload, flatten, with_event_date, with_event_time
+    from cartflow.operators.quality import drop_incomplete, invalid_records
+    from cartflow.functions.json import parse_struct
+    from cartflow.schemas import BASE_SCHEMA
+    from pyspark.sql import functions as F
+
+    msgs = decode_payload(topic(spark, [p for p, _, _ in EDGE_CASES]))
+    nested = msgs.select("offset", parse_struct(F.col("payload"), BASE_SCHEMA).alias("e"))
+    flat = with_event_date(with_event_time(flatten(nested, "e")))
+    assert flat.columns[:2] == ["offset", "event_id"] and "event_date" in flat.columns
+    kept = {r.offset for r in drop_incomplete(flat).collect()}
+    invalid = {r.offset for r in invalid_records(flat).collect()}
+    for i, (_, fate, _) in enumerate(EDGE_CASES):
+        assert (i in kept) == (fate in ("landed", "empty_type")), i
+        assert (i in invalid) == (fate == "invalid"), i
