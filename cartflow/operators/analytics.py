@@ -7,7 +7,7 @@ skew of the input. They read only the columns they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,34 @@ def late_partitions(landed_with_created: DataFrame) -> DataFrame:
     """
     late = landed_with_created.filter(F.col("event_date") < F.col("created_date"))
     return late.groupBy("event_type", "event_date").agg(F.count(F.lit(1)).alias("late_rows"))
+
+
+# Steps of a shopping visit, in order.
+FUNNEL_STEPS = ("product_view", "add_to_cart", "checkout", "payment_success")
+
+
+def session_funnel(landed: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
+    """Visits reaching each funnel step, per day the visit started, with step conversion.
+
+    A visit is a ``session_id``; it reaches step *k* when it holds an event of
+    step *k* or a later one. The per-visit furthest step is a partial
+    aggregate (max, min), so one very busy session costs one row per task,
+    and the per-day counts are another small aggregate.
+    """
+    rank = F.array_position(F.array(*[F.lit(s) for s in steps]), F.col("event_type")).cast("int")
+    visits = (
+        landed.filter(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.max(rank).alias("_furthest"), F.min("event_date").alias("event_date"))
+        .filter(F.col("_furthest") > 0)
+    )
+    reached = visits.select("event_date", F.explode(F.sequence(F.lit(1), F.col("_furthest"))).alias("step_no"))
+    counts = reached.groupBy("event_date", "step_no").agg(F.count(F.lit(1)).alias("sessions"))
+    day = Window.partitionBy("event_date")
+    first = F.max(F.when(F.col("step_no") == 1, F.col("sessions"))).over(day)
+    return counts.select(
+        "event_date",
+        F.element_at(F.array(*[F.lit(s) for s in steps]), F.col("step_no")).alias("step"),
+        "step_no", "sessions",
+        F.round(F.col("sessions") / first, 6).alias("conversion"),
+    )

@@ -88,6 +88,14 @@ def read_events_pruned(
     return read_events(spark, path, types=types, dates=dates)
 
 
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start day, how many visits of the landed topic reach each shopping step."""
+    from cartflow.plans.landing import landed_rows
+
+    landed = landed_rows(read_table(spark, data_dir, "event_messages"))
+    return analytics.session_funnel(landed.select("session_id", "event_type", "event_date"))
+
+
 def late_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older date partitions the topic tail writes into, with their late row counts."""
     tail = read_table(spark, data_dir, "message_tail").withColumn("_created", F.col("timestamp"))

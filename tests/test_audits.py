@@ -94,3 +94,25 @@ def test_pruned_read_scans_only_matching_partitions(spark, mid_dir):
 def test_type_and_date_counts_read_two_columns(spark, mid_dir):
     plan = audits.count_by_type_and_date(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<event_type:string,event_date:string>" in plan
+
+
+def test_session_funnel_by_brute_force(spark, mid_dir):
+    from cartflow.plans.landing import landed_rows
+
+    steps = ["product_view", "add_to_cart", "checkout", "payment_success"]
+    landed = landed_rows(spark.read.parquet(os.path.join(mid_dir, "event_messages.parquet"))).collect()
+    furthest, start = {}, {}
+    for r in landed:
+        if r.session_id is None:
+            continue
+        k = steps.index(r.event_type) + 1 if r.event_type in steps else 0
+        furthest[r.session_id] = max(furthest.get(r.session_id, 0), k)
+        start[r.session_id] = min(start.get(r.session_id, r.event_date), r.event_date)
+    want = Counter()
+    for s, k in furthest.items():
+        for step in range(1, k + 1):
+            want[(start[s], steps[step - 1], step)] += 1
+    got = {(r.event_date, r.step, r.step_no): (r.sessions, r.conversion) for r in audits.session_funnel(spark, mid_dir).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(want)
+    for (day, _, step), (n, conv) in got.items():
+        assert conv == pytest.approx(n / want[(day, steps[0], 1)], abs=1e-6)
