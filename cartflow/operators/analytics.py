@@ -76,3 +76,29 @@ def session_funnel(landed: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) ->
         "step_no", "sessions",
         F.round(F.col("sessions") / first, 6).alias("conversion"),
     )
+
+
+# Lateness buckets in whole days between the event's date and its message's create date.
+LATENESS_BUCKETS = (("future", None, -1), ("on_time", 0, 0), ("1_day", 1, 1), ("2_to_7_days", 2, 7),
+                    ("8_to_30_days", 8, 30), ("31_to_365_days", 31, 365), ("over_a_year", 366, None))
+
+
+def lateness_by_day(landed_with_created: DataFrame) -> DataFrame:
+    """Landed rows per create day, event type and lateness bucket.
+
+    Expects landed rows with ``created_date`` (UTC create date of the message,
+    ``yyyy-MM-dd``). Lateness is the whole days from ``event_date`` to
+    ``created_date``; negative means the event claims a time after its message.
+    """
+    days = F.datediff(F.to_date("created_date"), F.to_date("event_date"))
+    bucket = None
+    for name, lo, hi in LATENESS_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days <= hi)
+        bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
+    return landed_with_created.groupBy(
+        "created_date", "event_type", bucket.alias("lateness")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.max(days).alias("max_days_late"))

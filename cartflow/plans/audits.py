@@ -96,6 +96,14 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.session_funnel(landed.select("session_id", "event_type", "event_date"))
 
 
+def event_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the landed topic's events arrive, per create day and type, in day buckets."""
+    messages = read_table(spark, data_dir, "event_messages").withColumn("_created", F.col("timestamp"))
+    parsed = parse_messages(messages, keep=("_created",))
+    landed = parsed.filter(lands()).withColumn("created_date", utc_date_text(F.col("_created")))
+    return analytics.lateness_by_day(landed.select("created_date", "event_type", "event_date"))
+
+
 def late_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older date partitions the topic tail writes into, with their late row counts."""
     tail = read_table(spark, data_dir, "message_tail").withColumn("_created", F.col("timestamp"))

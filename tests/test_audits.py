@@ -116,3 +116,28 @@ def test_session_funnel_by_brute_force(spark, mid_dir):
     assert {k: v[0] for k, v in got.items()} == dict(want)
     for (day, _, step), (n, conv) in got.items():
         assert conv == pytest.approx(n / want[(day, steps[0], 1)], abs=1e-6)
+
+
+def test_lateness_buckets_by_brute_force(spark, mid_dir):
+    import datetime as _dt
+
+    from pyspark.sql import functions as F
+
+    from cartflow.plans import landing
+
+    staged = landing.stage_parsed_events(spark, mid_dir).select("partition", "offset", "event_id", "event_type", "user_id")
+    times = landing.event_time_audit(spark, mid_dir).select("partition", "offset", "timestamp", "event_date")
+    msgs = spark.read.parquet(os.path.join(mid_dir, "event_messages.parquet")).select("partition", "offset", F.col("timestamp").alias("created"))
+    rows = staged.join(times, ["partition", "offset"]).join(msgs, ["partition", "offset"]).collect()
+    want = Counter()
+    for r in rows:
+        if None in (r.event_id, r.event_type, r.user_id, r.timestamp) or r.event_type == "":
+            continue
+        created = r.created.astimezone(_dt.timezone.utc).date()
+        days = (created - _dt.date.fromisoformat(r.event_date)).days
+        bucket = ("future" if days < 0 else "on_time" if days == 0 else "1_day" if days == 1 else
+                  "2_to_7_days" if days <= 7 else "8_to_30_days" if days <= 30 else
+                  "31_to_365_days" if days <= 365 else "over_a_year")
+        want[(created.isoformat(), r.event_type, bucket)] += 1
+    got = {(r.created_date, r.event_type, r.lateness): r.rows for r in audits.event_lateness_by_day(spark, mid_dir).collect()}
+    assert got == dict(want)
