@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from cartflow.catalog import Warehouse, run_warehouse
 from cartflow.operators.analytics import count_by_type
+from cartflow.functions.json import tolerant_map
+from cartflow.operators.ingest import coerce_user_id
 from cartflow.operators.parse import conform, decode_payload, parse_events, parse_messages
 from cartflow.operators.quality import (
     LOST, OUTCOMES, REJECT_REASONS, count_outcomes, lands, lost_fault, outcome, reject_reason,
@@ -143,6 +145,23 @@ def lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost records a replay can land: the time is valid and the user id is a whole number
+    the ingest endpoint would have coerced (``"1001"``, ``1001.0``, ``" 1001"``) within 32 bits.
+
+    Returns them as table rows with the coerced user id, ready to append; the
+    rest of the lost records stay in the quarantine.
+    """
+    parsed = parse_messages(read_table(spark, data_dir, "event_messages"), BASE_SCHEMA, keep=(), keep_payload=True)
+    raw_user = F.element_at(tolerant_map(F.col("payload"), "variant"), "user_id")
+    coerced = coerce_user_id(raw_user)
+    fixable = (
+        (outcome() == LOST) & F.col("timestamp").isNotNull() & (F.col("event_type") != "")
+        & coerced.between(-(2 ** 31), 2 ** 31 - 1)
+    )
+    return conform(parsed.filter(fixable).withColumn("user_id", coerced.cast("int")), TABLE_SCHEMA)
+
+
 def stream_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per fate: landed, invalid, lost or held back for an empty type."""
     parsed = parse_messages(read_table(spark, data_dir, "event_messages"), GATE_SCHEMA, keep=())

@@ -145,3 +145,14 @@ def test_building_blocks_compose_the_gate(spark):
     for i, (_, fate, _) in enumerate(EDGE_CASES):
         assert (i in kept) == (fate in ("landed", "empty_type")), i
         assert (i in invalid) == (fate == "invalid"), i
+
+
+def test_recoverable_lost_records(spark, scratch):
+    folder = os.path.join(scratch, "ds")
+    os.makedirs(folder)
+    payloads = [variant(user_id="1001"), variant(user_id=1001.0), variant(user_id=" 7 "), variant(user_id=3000000000),
+                variant(user_id="abc"), variant(user_id="1001", timestamp="junk"), variant(), variant(drop="user_id")]
+    topic(spark, payloads).write.parquet(os.path.join(folder, "event_messages.parquet"))
+    rows = landing.recover_lost_records(spark, folder).collect()
+    assert sorted(r.user_id for r in rows) == [7, 1001, 1001]
+    assert all(r.event_date == "2024-03-05" for r in rows)
