@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartflow.catalog import Warehouse, run_warehouse
+from cartflow.catalog import Warehouse, path_exists, run_warehouse
 from cartflow.operators.analytics import count_by_type
 from cartflow.functions.json import tolerant_map
 from cartflow.operators.ingest import coerce_user_id
@@ -95,6 +95,9 @@ def land_messages(messages: DataFrame, warehouse: Warehouse, table: str = "event
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine folder's rows; empty when nothing was refused yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 

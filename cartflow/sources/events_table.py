@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartflow.catalog import path_exists
 from cartflow.operators.parse import conform
 from cartflow.schemas import TABLE_SCHEMA
 
@@ -35,6 +36,9 @@ def read_events(
     ``None`` to drop that filter. Both are filters on partition columns, so
     the scan lists and opens only the matching folders.
     """
+    if not path_exists(spark, path):
+        # Nothing landed yet: the table is empty, not missing.
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     # A partition value that is the empty string is stored as Hive's default
     # partition and reads back null. The table never holds a null type (the
