@@ -44,7 +44,7 @@ def _entries(objects: DataFrame) -> DataFrame:
         "path", F.explode(kinds).alias("name", "v"), texts.alias("_texts")
     )
     kind = variant_kind(F.col("v"))
-    member_text = F.element_at(F.col("_texts"), F.col("name"))
+    member_text = F.try_element_at(F.col("_texts"), F.col("name"))
     return (
         exploded.select(
             F.concat(F.col("path"), F.array(F.col("name"))).alias("path"),

@@ -156,7 +156,7 @@ def recover_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     rest of the lost records stay in the quarantine.
     """
     parsed = parse_messages(read_table(spark, data_dir, "event_messages"), BASE_SCHEMA, keep=(), keep_payload=True)
-    raw_user = F.element_at(tolerant_map(F.col("payload"), "variant"), "user_id")
+    raw_user = F.try_element_at(tolerant_map(F.col("payload"), "variant"), F.lit("user_id"))
     coerced = coerce_user_id(raw_user)
     fixable = (
         (outcome() == LOST) & F.col("timestamp").isNotNull() & (F.col("event_type") != "")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.catalog import path_exists
+from cartflow.operators.ingest import report_rows
 from cartflow.schemas import REQUEST_SCHEMA
 
 PUBLISH_QUERY = "request_publisher"
@@ -48,9 +49,10 @@ def start_publisher(
             return
         seen = Observation(f"ingest_outcomes_{batch_id}")
         publish(batch, topic_path, rejects_path, partitions=partitions, observation=seen)
-        counts = seen.get
-        spark.createDataFrame([(batch_id, counts.get("accepted", 0), counts.get("rejected", 0))],
-                              "batch_id long, accepted long, rejected long").write.mode("overwrite").parquet(marker)
+        rows = [(batch_id, o, r, n) for o, r, n in report_rows(seen.get)]
+        spark.createDataFrame(rows or [(batch_id, "accepted", None, 0)],
+                              "batch_id long, outcome string, reason string, requests bigint",
+                              ).coalesce(1).write.mode("overwrite").parquet(marker)
 
     w = requests.writeStream.queryName(PUBLISH_QUERY).option("checkpointLocation", checkpoint).foreachBatch(publish_batch)
     if available_now:

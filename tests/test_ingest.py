@@ -1,5 +1,6 @@
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -222,4 +223,18 @@ def test_stream_publisher_records_outcomes_per_batch(spark, scratch):
     q = start_publisher(spark, src, wh.topic_path("t"), wh.quarantine_path("r"), wh.checkpoint_path("p"))
     q.awaitTermination()
     marks = spark.read.parquet(wh.topic_path("t") + "_published").collect()
-    assert sum(m.accepted for m in marks) == 5 and sum(m.rejected for m in marks) == 2
+    got = Counter()
+    for m in marks:
+        got[(m.outcome, m.reason)] += m.requests
+    assert got == Counter({("accepted", None): 5, ("rejected", "body"): 2})
+
+
+def test_published_report_equals_the_ingest_report(spark, mid_dir):
+    import glob
+
+    published = publishing.publish_events(spark, mid_dir)
+    assert published.count() > 0
+    folder = sorted(glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "runs", "publish_events-*")))[-1]
+    stored = {(r.outcome, r.reason): r.requests for r in spark.read.parquet(os.path.join(folder, "shop", "requests_report")).collect()}
+    direct = {(r.outcome, r.reason): r.requests for r in publishing.ingest_report(spark, mid_dir).collect()}
+    assert stored == direct
