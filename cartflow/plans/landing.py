@@ -14,6 +14,7 @@ pass cheap and avoids caching the whole parsed topic.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -76,11 +77,20 @@ def land_messages(messages: DataFrame, warehouse: Warehouse, table: str = "event
                   fmt: str = "parquet") -> LandingRun:
     """Append landed rows to the table and rejects to its quarantine; count outcomes.
 
-    The outcome counts are gathered with ``observe`` during the quarantine
-    pass, which sees every message, so no extra job is run for them.
+    The two appends are independent jobs and are submitted together, so the
+    quarantine pass uses the cores the table write leaves idle. The outcome
+    counts are gathered with ``observe`` during the quarantine pass, which
+    sees every message, so no extra job is run for them.
     """
     run = LandingRun(warehouse.table_path(table), warehouse.quarantine_path(table))
-    write_events(landed_rows(messages), run.table_path, fmt=fmt)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        table_write = pool.submit(write_events, landed_rows(messages), run.table_path, fmt=fmt)
+        _write_rejects(messages, run, fmt)
+        table_write.result()
+    return run
+
+
+def _write_rejects(messages: DataFrame, run: LandingRun, fmt: str) -> None:
     parsed = parse_messages(messages, GATE_SCHEMA, keep=("partition", "offset"), keep_payload=True)
     obs = Observation("landing_outcomes")
     observed = parsed.observe(obs, *outcome_counters())
@@ -91,7 +101,6 @@ def land_messages(messages: DataFrame, warehouse: Warehouse, table: str = "event
     )
     write_quarantine(rejects, run.quarantine_path, fmt=fmt)
     run.outcomes = dict(obs.get)
-    return run
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
