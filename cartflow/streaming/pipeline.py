@@ -38,6 +38,7 @@ from cartflow.sinks.events_table import salt_by_partition
 from cartflow.sources.topic import read_topic
 from cartflow.streaming.offsets import drop_consumed
 
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 TABLE_QUERY, QUARANTINE_QUERY, INVALID_QUERY = "events_table_writer", "quarantine_writer", "invalid_records"
 
 
@@ -184,8 +185,15 @@ def _start(spark: SparkSession, config: LandingConfig) -> LandingPipeline:
                      config.table_schema)
     landed = salt_by_partition(landed, PARTITION_COLUMNS, config.files_per_partition)
     w = (landed.writeStream.queryName(TABLE_QUERY).outputMode("append").format(config.table_format)
-         .partitionBy(*PARTITION_COLUMNS).option("path", pipe.table_path).option("checkpointLocation", table_cp))
-    pipe.queries[TABLE_QUERY] = _trigger(w, config).start()
+         .option("checkpointLocation", table_cp))
+    if config.table_format in FILE_FORMATS:
+        # A file sink: partition folders and the commit log live under the table path.
+        w = w.partitionBy(*PARTITION_COLUMNS).option("path", pipe.table_path)
+        pipe.queries[TABLE_QUERY] = _trigger(w, config).start()
+    else:
+        # A table format (Iceberg, Delta) commits through its catalog table, which
+        # carries the partitioning; needs that format's package (untested here).
+        pipe.queries[TABLE_QUERY] = _trigger(w, config).toTable(name)
 
     parsed = parse_messages(topic_stream(spark, config), GATE_SCHEMA, keep=("partition", "offset"), keep_payload=True)
     rejects = (
@@ -194,7 +202,8 @@ def _start(spark: SparkSession, config: LandingConfig) -> LandingPipeline:
         .filter(F.col("reason").isNotNull())
         .select("partition", "offset", F.col("payload").alias("value"), "reason")
     )
-    w = (rejects.writeStream.queryName(QUARANTINE_QUERY).outputMode("append").format(config.table_format)
+    side_format = config.table_format if config.table_format in FILE_FORMATS else "parquet"
+    w = (rejects.writeStream.queryName(QUARANTINE_QUERY).outputMode("append").format(side_format)
          .option("path", pipe.quarantine_path).option("checkpointLocation", quarantine_cp))
     pipe.queries[QUARANTINE_QUERY] = _trigger(w, config).start()
 
@@ -204,7 +213,7 @@ def _start(spark: SparkSession, config: LandingConfig) -> LandingPipeline:
         if config.console_invalid:
             w = invalid.writeStream.format("console").option("truncate", "false")
         else:
-            w = invalid.writeStream.format(config.table_format).option("path", pipe.invalid_path)
+            w = invalid.writeStream.format(side_format).option("path", pipe.invalid_path)
         w = w.queryName(INVALID_QUERY).outputMode("append").option("checkpointLocation", invalid_cp)
         pipe.queries[INVALID_QUERY] = _trigger(w, config).start()
     return pipe
