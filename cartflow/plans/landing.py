@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.catalog import Warehouse, path_exists, run_warehouse
-from cartflow.operators.analytics import count_by_type
 from cartflow.functions.json import tolerant_map
+from cartflow.operators.analytics import count_by_type
 from cartflow.operators.ingest import coerce_user_id
 from cartflow.operators.parse import conform, decode_payload, parse_events, parse_messages
 from cartflow.operators.quality import (
@@ -48,9 +48,16 @@ def landed_rows(messages: DataFrame, schema: T.StructType = BASE_SCHEMA,
     return conform(parsed.filter(lands()), table_schema)
 
 
-def rejected_rows(messages: DataFrame) -> DataFrame:
-    """Every message the gate refuses: partition, offset, raw payload and first reason."""
+def rejected_rows(messages: DataFrame, observation: Observation | str | None = None) -> DataFrame:
+    """Every message the gate refuses: partition, offset, raw payload and first reason.
+
+    With an ``observation`` (an ``Observation`` in batch, a metric name on a
+    stream), the outcome of every message, not only of the refused ones, is
+    counted as the rows are produced.
+    """
     parsed = parse_messages(messages, GATE_SCHEMA, keep=("partition", "offset"), keep_payload=True)
+    if observation is not None:
+        parsed = parsed.observe(observation, *outcome_counters())
     return (
         parsed.withColumn("reason", reject_reason())
         .filter(F.col("reason").isNotNull())
@@ -91,16 +98,9 @@ def land_messages(messages: DataFrame, warehouse: Warehouse, table: str = "event
 
 
 def _write_rejects(messages: DataFrame, run: LandingRun, fmt: str) -> None:
-    parsed = parse_messages(messages, GATE_SCHEMA, keep=("partition", "offset"), keep_payload=True)
-    obs = Observation("landing_outcomes")
-    observed = parsed.observe(obs, *outcome_counters())
-    rejects = (
-        observed.withColumn("reason", reject_reason())
-        .filter(F.col("reason").isNotNull())
-        .select("partition", "offset", F.col("payload").alias("value"), "reason")
-    )
-    write_quarantine(rejects, run.quarantine_path, fmt=fmt)
-    run.outcomes = dict(obs.get)
+    counted = Observation("landing_outcomes")
+    write_quarantine(rejected_rows(messages, counted), run.quarantine_path, fmt=fmt)
+    run.outcomes = dict(counted.get)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

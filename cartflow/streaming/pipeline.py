@@ -23,7 +23,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,8 +30,8 @@ from cartflow.catalog import (
     Warehouse, ensure_namespace, ensure_table, has_commits, path_exists, warehouse_from_conf,
 )
 from cartflow.operators.parse import conform, parse_messages
-from cartflow.operators.quality import invalid_records, lands, reject_reason
-from cartflow.plans.landing import GATE_SCHEMA, outcome_counters
+from cartflow.operators.quality import invalid_records, lands
+from cartflow.plans.landing import rejected_rows
 from cartflow.schemas import BASE_SCHEMA, PARTITION_COLUMNS, TABLE_SCHEMA
 from cartflow.sinks.events_table import salt_by_partition
 from cartflow.sources.topic import read_topic
@@ -195,13 +194,7 @@ def _start(spark: SparkSession, config: LandingConfig) -> LandingPipeline:
         # carries the partitioning; needs that format's package (untested here).
         pipe.queries[TABLE_QUERY] = _trigger(w, config).toTable(name)
 
-    parsed = parse_messages(topic_stream(spark, config), GATE_SCHEMA, keep=("partition", "offset"), keep_payload=True)
-    rejects = (
-        parsed.observe("landing_outcomes", *outcome_counters())
-        .withColumn("reason", reject_reason())
-        .filter(F.col("reason").isNotNull())
-        .select("partition", "offset", F.col("payload").alias("value"), "reason")
-    )
+    rejects = rejected_rows(topic_stream(spark, config), "landing_outcomes")
     side_format = config.table_format if config.table_format in FILE_FORMATS else "parquet"
     w = (rejects.writeStream.queryName(QUARANTINE_QUERY).outputMode("append").format(side_format)
          .option("path", pipe.quarantine_path).option("checkpointLocation", quarantine_cp))
