@@ -16,6 +16,6 @@ def test_command_line_lands_and_counts(spark, scratch):
                          capture_output=True, text=True, env=env, timeout=600, check=True)
     report = json.loads(out.stdout.strip().splitlines()[-1])
     assert report["outcomes"]["landed"] == 6
-    out = subprocess.run([sys.executable, "-m", "cartflow", "count-by-type", "--table", report["table"]],
-                         capture_output=True, text=True, env=env, timeout=600, check=True)
-    assert "payment_success" in out.stdout
+    from cartflow.sources.events_table import read_events
+
+    assert read_events(spark, report["table"]).count() == 6
