@@ -179,7 +179,20 @@ def _start(spark: SparkSession, config: LandingConfig) -> LandingPipeline:
     ensure_namespace(spark, config.namespace)
     name = config.catalog_name or f"`{config.namespace}`.`{config.table}`"
     ensure_table(spark, name, config.table_schema, pipe.table_path, PARTITION_COLUMNS, config.table_format)
+    try:
+        _start_queries(spark, config, pipe, name, (table_cp, quarantine_cp, invalid_cp))
+    except Exception:
+        # Never leave half a deployment running.
+        for q in pipe.queries.values():
+            if q.isActive:
+                q.stop()
+        raise
+    return pipe
+
 
+def _start_queries(spark: SparkSession, config: LandingConfig, pipe: LandingPipeline, name: str,
+                   checkpoints: tuple[str, str, str]) -> None:
+    table_cp, quarantine_cp, invalid_cp = checkpoints
     landed = conform(parse_messages(topic_stream(spark, config), config.parse_schema, keep=()).filter(lands()),
                      config.table_schema)
     landed = salt_by_partition(landed, PARTITION_COLUMNS, config.files_per_partition)
@@ -209,7 +222,6 @@ def _start(spark: SparkSession, config: LandingConfig) -> LandingPipeline:
             w = invalid.writeStream.format(side_format).option("path", pipe.invalid_path)
         w = w.queryName(INVALID_QUERY).outputMode("append").option("checkpointLocation", invalid_cp)
         pipe.queries[INVALID_QUERY] = _trigger(w, config).start()
-    return pipe
 
 
 def invalid_schema(parse_schema: T.StructType = BASE_SCHEMA) -> T.StructType:
