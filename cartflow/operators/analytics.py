@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.schemas import TABLE_SCHEMA
+
 
 def count_by_type(df: DataFrame) -> DataFrame:
     """Rows per exact ``event_type``; copies and repeated ids count."""
@@ -102,3 +104,35 @@ def lateness_by_day(landed_with_created: DataFrame) -> DataFrame:
     return landed_with_created.groupBy(
         "created_date", "event_type", bucket.alias("lateness")
     ).agg(F.count(F.lit(1)).alias("rows"), F.max(days).alias("max_days_late"))
+
+
+def partition_files(spark, table_path: str, schema=None) -> DataFrame:
+    """Files, bytes and rows per (event_type, event_date) partition of a landed table.
+
+    Read from the table's own scan: every row carries its file's path and size
+    in the file source's ``_metadata`` column, so no separate listing or
+    driver-side walk is needed.
+    """
+    scan = spark.read.schema(schema or TABLE_SCHEMA).parquet(table_path)
+    per_file = scan.select(
+        F.coalesce(F.col("event_type"), F.lit("")).alias("event_type"), "event_date",
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes"),
+    ).groupBy("event_type", "event_date", "_file").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_bytes").alias("_bytes")
+    )
+    return per_file.groupBy("event_type", "event_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("_bytes").cast("bigint").alias("bytes"),
+        F.sum("_rows").cast("bigint").alias("rows"),
+    )
+
+
+def compaction_plan(files: DataFrame, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Partitions worth compacting: more than one file and files smaller than the target on average.
+
+    ``target_files`` is how many files of the target size the partition needs.
+    """
+    avg = F.col("bytes") / F.col("files")
+    return files.withColumn("avg_file_bytes", avg.cast("bigint")).withColumn(
+        "target_files", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("bigint")
+    ).withColumn("compact", (F.col("files") > F.col("target_files")) & (avg < F.lit(target_bytes)))

@@ -104,6 +104,22 @@ def event_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.lateness_by_day(landed.select("created_date", "event_type", "event_date"))
 
 
+def partition_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic, then its tail, as two appends; report which partitions need compacting.
+
+    The tail's late events add small files to old date partitions; each
+    partition's files, bytes and rows are measured from the table's scan, and
+    partitions with more files than their size needs are flagged.
+    """
+    from cartflow.plans.landing import land_messages
+
+    wh = run_warehouse(spark, "partition_compaction_plan")
+    run = land_messages(read_table(spark, data_dir, "event_messages"), wh)
+    land_messages(read_table(spark, data_dir, "message_tail"), wh)
+    files = analytics.partition_files(spark, run.table_path)
+    return analytics.compaction_plan(files)
+
+
 def late_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older date partitions the topic tail writes into, with their late row counts."""
     tail = read_table(spark, data_dir, "message_tail").withColumn("_created", F.col("timestamp"))

@@ -141,3 +141,29 @@ def test_lateness_buckets_by_brute_force(spark, mid_dir):
         want[(created.isoformat(), r.event_type, bucket)] += 1
     got = {(r.created_date, r.event_type, r.lateness): r.rows for r in audits.event_lateness_by_day(spark, mid_dir).collect()}
     assert got == dict(want)
+
+
+def test_partition_files_match_the_folder(spark, small_dir):
+    from urllib.parse import unquote
+
+    from cartflow.catalog import Warehouse
+    from cartflow.operators.analytics import compaction_plan, partition_files
+    from cartflow.plans.landing import land_messages
+    import tempfile
+
+    wh = Warehouse(tempfile.mkdtemp(prefix="files-"))
+    run = land_messages(spark.read.parquet(os.path.join(small_dir, "event_messages.parquet")), wh)
+    land_messages(spark.read.parquet(os.path.join(small_dir, "message_tail.parquet")), wh)
+    want = Counter()
+    size = Counter()
+    for root, _, files in os.walk(run.table_path):
+        parts = dict(p.split("=", 1) for p in os.path.relpath(root, run.table_path).split(os.sep) if "=" in p)
+        for f in files:
+            if f.endswith(".parquet"):
+                key = (unquote(parts["event_type"]), parts["event_date"])
+                want[key] += 1
+                size[key] += os.path.getsize(os.path.join(root, f))
+    got = {(r.event_type, r.event_date): (r.files, r.bytes) for r in partition_files(spark, run.table_path).collect()}
+    assert got == {k: (want[k], size[k]) for k in want}
+    plan = compaction_plan(partition_files(spark, run.table_path)).collect()
+    assert all(r.compact == (r.files > 1) for r in plan)
