@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from cartflow.schemas import PARTITION_COLUMNS, ddl
+from cartflow.schemas import PARTITION_COLUMNS, ddl, quote
 
 WAREHOUSE_CONF = "spark.cartflow.warehouse"
 
@@ -85,7 +85,7 @@ def run_warehouse(spark: SparkSession, job: str) -> Warehouse:
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
     """Create the database if it does not exist yet."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)}")
 
 
 def ensure_table(
@@ -102,10 +102,11 @@ def ensure_table(
     ``iceberg`` or ``delta`` work the same once their packages are installed
     (untested).
     """
-    parts = ", ".join(f"`{c}`" for c in partition_by)
+    parts = ", ".join(quote(c) for c in partition_by)
+    where = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {fmt} "
-        f"PARTITIONED BY ({parts}) LOCATION '{location}'"
+        f"PARTITIONED BY ({parts}) LOCATION '{where}'"
     )
 
 

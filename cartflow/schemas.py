@@ -87,6 +87,11 @@ REQUEST_SCHEMA = _struct([
 ])
 
 
+def quote(name: str) -> str:
+    """A SQL identifier in backticks, any backtick in it doubled."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(schema: T.StructType) -> str:
-    """Column list of ``schema`` as SQL DDL, for CREATE TABLE."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    """Column list of ``schema`` as SQL DDL, for CREATE TABLE and ALTER TABLE."""
+    return ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
