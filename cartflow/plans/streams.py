@@ -22,7 +22,15 @@ def _source(data_dir: str, *names: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{','.join(names)}}}.parquet"
 
 
+def _fresh(spark: SparkSession, config: LandingConfig) -> LandingConfig:
+    """Run-scoped landings start new checkpoints; size their state to the cluster's cores."""
+    if config.state_partitions is None:
+        config.state_partitions = spark.sparkContext.defaultParallelism
+    return config
+
+
 def _run(spark: SparkSession, config: LandingConfig):
+    _fresh(spark, config)
     if config.catalog_name is None:
         # Each run has its own warehouse; name its table after the run folder.
         config.catalog_name = f"shop.events_{config.warehouse.rstrip('/').rsplit('-', 1)[-1]}"
@@ -68,7 +76,7 @@ def stream_count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = run_warehouse(spark, "stream_count_by_type")
     out = None
     for names in (("event_messages",), ("event_messages", "message_tail")):
-        config = LandingConfig(source=_source(data_dir, *names), warehouse=wh.root)
+        config = _fresh(spark, LandingConfig(source=_source(data_dir, *names), warehouse=wh.root))
         query, out = start_counts(spark, config, wh)
         query.awaitTermination()
         if query.exception() is not None:

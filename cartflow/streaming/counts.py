@@ -16,7 +16,7 @@ from cartflow.catalog import Warehouse
 from cartflow.operators.parse import parse_messages
 from cartflow.operators.quality import lands
 from cartflow.plans.landing import GATE_SCHEMA
-from cartflow.streaming.pipeline import LandingConfig, topic_stream
+from cartflow.streaming.pipeline import LandingConfig, shuffle_partitions, topic_stream
 
 COUNTS_QUERY = "event_type_counts"
 
@@ -34,6 +34,11 @@ def start_counts(spark: SparkSession, config: LandingConfig, warehouse: Warehous
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(out)
 
+    with shuffle_partitions(spark, config.state_partitions):
+        return _start(spark, config, warehouse, out, publish)
+
+
+def _start(spark: SparkSession, config: LandingConfig, warehouse: Warehouse, out: str, publish):
     counts = running_counts(topic_stream(spark, config))
     w = (counts.writeStream.queryName(COUNTS_QUERY).outputMode("complete")
          .option("checkpointLocation", warehouse.checkpoint_path(COUNTS_QUERY)).foreachBatch(publish))

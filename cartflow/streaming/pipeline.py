@@ -20,6 +20,7 @@ which is what a broker source guarantees by itself.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,12 +158,20 @@ def start_pipeline(spark: SparkSession, config: LandingConfig) -> LandingPipelin
     and the write shuffle use; a new checkpoint records it, and a resumed one
     keeps the number it was started with.
     """
-    if config.state_partitions is None:
+    with shuffle_partitions(spark, config.state_partitions):
         return _start(spark, config)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Queries started inside use ``n`` shuffle (and state) partitions; ``None`` keeps the session's."""
+    if n is None:
+        yield
+        return
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(config.state_partitions))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
     try:
-        return _start(spark, config)
+        yield
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
