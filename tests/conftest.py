@@ -40,7 +40,11 @@ def mid_dir(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    return os.path.join(data_root, "odd")
+    """The small copy with nulls, repeated rows and repeated keys, when it is there."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy beside the scale folders")
+    return folder
 
 
 @pytest.fixture()

@@ -46,6 +46,8 @@ def _duck(folder, sql):
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, which):
     folder = os.path.join(data_root, which)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {which} folder")
     df = getattr(audits, name)(spark, folder)
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
     cols, rows = _duck(folder, REFERENCE_SQL[name])

@@ -170,6 +170,8 @@ def _python_envelope(body):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_envelope_matches_a_plain_restatement(spark, data_root, which):
+    if not os.path.isdir(os.path.join(data_root, which)):
+        pytest.skip(f"no {which} folder")
     reqs = spark.read.parquet(os.path.join(data_root, which, "api_requests.parquet"))
     got = {r.request_id: r.errors for r in ingest.validate_envelope(reqs).collect()}
     values = {r.request_id: json.loads(bytes(r.value))["user_id"] for r in ingest.encode_messages(reqs).collect()}
