@@ -156,3 +156,46 @@ def test_recoverable_lost_records(spark, scratch):
     rows = landing.recover_lost_records(spark, folder).collect()
     assert sorted(r.user_id for r in rows) == [7, 1001, 1001]
     assert all(r.event_date == "2024-03-05" for r in rows)
+
+
+def test_staged_fields_match_a_plain_restatement(spark, odd_dir):
+    """Base-field typing: text kept, integers as text for text fields, 32-bit integers, numbers for doubles."""
+    import json
+
+    msgs = spark.read.parquet(os.path.join(odd_dir, "event_messages.parquet"))
+    staged = {(r.partition, r.offset): r for r in landing.stage_parsed_events(spark, odd_dir).collect()}
+    text_fields = ("event_id", "event_type", "product_id", "session_id", "location", "device", "timestamp",
+                   "ip_address", "category", "order_id")
+    checked = 0
+    for m in msgs.select("partition", "offset", "value").collect():
+        row = staged[(m.partition, m.offset)]
+        if m.value is None:
+            assert all(row[f] is None for f in text_fields)
+            continue
+        try:
+            doc = json.loads(bytes(m.value).decode("utf-8"), parse_constant=lambda _: float("nan"))
+        except ValueError:
+            continue  # the tolerant reading accepts more (single quotes, bad bytes); compared elsewhere
+        if not isinstance(doc, dict):
+            assert all(row[f] is None for f in text_fields)
+            continue
+        for name in text_fields:
+            v = doc.get(name)
+            if isinstance(v, str) or v is None:
+                assert row[name] == v, (name, v)
+            elif isinstance(v, bool):
+                assert row[name] == ("true" if v else "false")
+            elif isinstance(v, int):
+                assert row[name] == str(v)
+        for name in ("user_id", "quantity"):
+            v = doc.get(name)
+            ok = isinstance(v, int) and not isinstance(v, bool) and -(2 ** 31) <= v < 2 ** 31
+            assert row[name] == (v if ok else None), (name, v)
+        for name in ("price", "amount"):
+            v = doc.get(name)
+            if isinstance(v, bool) or not isinstance(v, (int, float)):
+                assert row[name] is None, (name, v)
+            elif v == v:
+                assert row[name] == pytest.approx(float(v))
+        checked += 1
+    assert checked > 1000
