@@ -54,3 +54,35 @@ def variant(drop=None, **changes):
         e.pop(drop)
     e.update(changes)
     return e
+
+
+def python_event_time(text):
+    """A plain restatement of the time rules for texts as they occur in the topic."""
+    import re
+    from zoneinfo import ZoneInfo
+
+    if text is None:
+        return None
+    m = re.fullmatch(
+        r"(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d{1,9}))?)?)?"
+        r"(Z|UTC|[+-]\d{2}:\d{2}|[+-]\d{4}|[+-]\d{2}|[A-Za-z][A-Za-z0-9~/._+-]*)?",
+        text.strip(" \t\n\r\f\v"),
+    )
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, zone = m.groups()
+    try:
+        local = dt.datetime(int(y), int(mo or 1), int(d or 1), int(h or 0), int(mi or 0), int(s or 0),
+                            int((frac or "")[:6].ljust(6, "0")))
+    except ValueError:
+        return None
+    if zone in (None, "Z", "UTC"):
+        return local.replace(tzinfo=dt.timezone.utc)
+    if zone[0] in "+-":
+        digits = zone[1:].replace(":", "")
+        off = dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:4] or 0))
+        return (local - off if zone[0] == "+" else local + off).replace(tzinfo=dt.timezone.utc)
+    try:
+        return local.replace(tzinfo=ZoneInfo(zone)).astimezone(dt.timezone.utc)
+    except Exception:
+        return None

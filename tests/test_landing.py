@@ -12,7 +12,7 @@ from cartflow.plans import landing
 from cartflow.plans.landing import land_messages, landed_rows, read_quarantine, rejected_rows
 from cartflow.schemas import TABLE_COLUMNS
 from cartflow.sources.events_table import read_events
-from helpers import SAMPLE_EVENTS, topic, variant
+from helpers import SAMPLE_EVENTS, python_event_time, topic, variant
 
 # Edge cases, made up for the tests (including the deliberately broken payloads):
 # change to the add-to-cart sample -> fate when put straight on the topic.
@@ -199,3 +199,44 @@ def test_staged_fields_match_a_plain_restatement(spark, odd_dir):
                 assert row[name] == pytest.approx(float(v))
         checked += 1
     assert checked > 1000
+
+
+def test_reject_reasons_match_a_plain_restatement(spark, odd_dir):
+    import json
+
+    msgs = spark.read.parquet(os.path.join(odd_dir, "event_messages.parquet"))
+    got = {(r.partition, r.offset): r.reason for r in rejected_rows(msgs).collect()}
+    compared = 0
+    for m in msgs.select("partition", "offset", "value").collect():
+        if m.value is None:
+            want = "unparseable"
+        else:
+            try:
+                doc = json.loads(bytes(m.value).decode("utf-8"), parse_constant=lambda _: float("nan"))
+            except ValueError:
+                continue  # the tolerant reading accepts more; compared by the fixed cases
+            if not isinstance(doc, dict):
+                want = "unparseable"
+            else:
+                def text(v):
+                    return None if v is None else v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+                uid = doc.get("user_id")
+                uid_ok = isinstance(uid, int) and not isinstance(uid, bool) and -(2 ** 31) <= uid < 2 ** 31
+                ts = doc.get("timestamp")
+                ts_ok = python_event_time(text(ts)) is not None if ts is not None else False
+                if doc.get("event_id") is None:
+                    want = "missing_event_id"
+                elif doc.get("event_type") is None:
+                    want = "missing_event_type"
+                elif not uid_ok:
+                    want = "bad_user_id"
+                elif not ts_ok:
+                    want = "bad_timestamp"
+                elif text(doc.get("event_type")) == "":
+                    want = "empty_event_type"
+                else:
+                    want = None
+        assert got.get((m.partition, m.offset)) == want, bytes(m.value or b"")[:200]
+        compared += 1
+    assert compared > 1000
