@@ -3,6 +3,8 @@ import os
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartflow.catalog import Warehouse
@@ -240,3 +242,39 @@ def test_published_report_equals_the_ingest_report(spark, mid_dir):
     stored = {(r.outcome, r.reason): r.requests for r in spark.read.parquet(os.path.join(folder, "shop", "requests_report")).collect()}
     direct = {(r.outcome, r.reason): r.requests for r in publishing.ingest_report(spark, mid_dir).collect()}
     assert stored == direct
+
+
+
+@st.composite
+def _user_id(draw):
+    n = draw(st.one_of(st.integers(-(2 ** 63), 2 ** 63 - 1), st.integers(2 ** 63, 2 ** 70), st.integers(-(2 ** 70), -(2 ** 63) - 1)))
+    form = draw(st.sampled_from(["int", "float", "text", "padded", "decimal_text", "sign_text", "bool", "fraction"]))
+    fits = -(2 ** 63) <= n < 2 ** 63
+    if form == "int":
+        return n, n if fits else None
+    if form == "float":
+        v = float(n % 10 ** 6)
+        return v, int(v)
+    if form == "text":
+        return str(n), n if fits else None
+    if form == "padded":
+        return f"  {n}\t", n if fits else None
+    if form == "decimal_text":
+        return f"{n}.{'0' * draw(st.integers(1, 4))}", n if fits else None
+    if form == "sign_text":
+        return f"+{abs(n)}", abs(n) if abs(n) < 2 ** 63 else None
+    if form == "bool":
+        b = draw(st.booleans())
+        return b, int(b)
+    return n % 1000 + 0.5, None
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_user_id(), min_size=120, max_size=120))
+def test_user_id_coercion_property(spark, cases):
+    base = {k: v for k, v in variant().items() if k != "user_id"}
+    bodies = [(i, json.dumps({**base, "user_id": v})) for i, (v, _) in enumerate(cases)]
+    df = spark.createDataFrame(bodies, "request_id long, body string")
+    got = {r.request_id: r["_env_user_id"] for r in ingest.with_envelope(df).collect()}
+    for i, (v, want) in enumerate(cases):
+        assert got[i] == want, v
