@@ -278,3 +278,22 @@ def test_user_id_coercion_property(spark, cases):
     got = {r.request_id: r["_env_user_id"] for r in ingest.with_envelope(df).collect()}
     for i, (v, want) in enumerate(cases):
         assert got[i] == want, v
+
+
+_json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-(10 ** 12), 10 ** 12) | st.text(max_size=8),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("abcxyz_", min_size=1, max_size=5), inner, max_size=3),
+    max_leaves=8,
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.dictionaries(st.text("abcdefgh_", min_size=1, max_size=6), _json_values, max_size=4),
+                min_size=40, max_size=40))
+def test_encoding_keeps_every_extra_field_property(spark, extras):
+    base = variant()
+    bodies = [(i, json.dumps({**base, **{f"x_{k}": v for k, v in e.items()}})) for i, e in enumerate(extras)]
+    df = spark.createDataFrame(bodies, "request_id long, body string")
+    got = {r.request_id: json.loads(bytes(r.value)) for r in ingest.encode_messages(df).collect()}
+    for i, body in bodies:
+        assert got[i] == json.loads(body)
