@@ -297,3 +297,9 @@ def test_encoding_keeps_every_extra_field_property(spark, extras):
     got = {r.request_id: json.loads(bytes(r.value)) for r in ingest.encode_messages(df).collect()}
     for i, body in bodies:
         assert got[i] == json.loads(body)
+
+
+def test_batch_and_stream_publishing_agree_on_the_request_log(spark, small_dir):
+    batch = Counter(bytes(r.value) for r in publishing.publish_events(spark, small_dir).collect())
+    stream = Counter(bytes(r.value) for r in publishing.publish_events_stream(spark, small_dir).collect())
+    assert batch == stream and sum(batch.values()) > 0
