@@ -8,6 +8,7 @@ gets its own sibling checkpoint folder, never one nested in another's.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -24,6 +25,10 @@ class WarehouseUnset(ValueError):
     """Raised when a job that writes is started without a warehouse root."""
 
 
+class SharedFolderUnset(ValueError):
+    """Raised on a cluster whose session names no shared folder."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Locations under one root."""
@@ -58,9 +63,10 @@ def warehouse_from_conf(spark: SparkSession, root: str | None = None, namespace:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
 
-    It is the folder named by ``spark.checkpoint.dir``. When the session has
-    none (a local test session), a fresh local folder is made and set as the
-    checkpoint folder, as a test would.
+    It is the folder named by ``spark.checkpoint.dir``. When a local session has
+    none, a fresh local folder is made and set as the checkpoint folder. On a
+    cluster that would scatter the files over the machines' own disks, so there
+    the setting is required.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -69,6 +75,8 @@ def shared_folder(spark: SparkSession) -> str:
         except Exception:
             folder = None
     if not folder:
+        if not re.match(r"local(\[[^\]]*\])?$", spark.sparkContext.master):
+            raise SharedFolderUnset("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         folder = tempfile.mkdtemp(prefix="cartflow-")
         spark.sparkContext.setCheckpointDir(folder)
         folder = spark.sparkContext.getCheckpointDir() or folder
@@ -78,8 +86,6 @@ def shared_folder(spark: SparkSession) -> str:
 def run_warehouse(spark: SparkSession, job: str) -> Warehouse:
     """A fresh warehouse for one run of ``job`` inside the shared folder."""
     root = spark.conf.get(WAREHOUSE_CONF, None) or shared_folder(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return Warehouse(f"{root.rstrip('/')}/runs/{job}-{uuid.uuid4().hex[:12]}")
 
 
@@ -128,17 +134,18 @@ def add_columns(spark: SparkSession, name: str, columns: T.StructType) -> list[s
     return [f.name for f in new]
 
 
-def evolve_table(spark: SparkSession, name: str, schema: T.StructType) -> list[str]:
-    """Bring table ``name`` up to ``schema`` by adding the columns it lacks (add-only)."""
-    return add_columns(spark, name, schema)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove ``path``, which this run made, when the application ends."""
+    fs, jpath = _fs(spark, path)
+    fs.deleteOnExit(jpath)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system."""
     fs, jpath = _fs(spark, path)

@@ -1,10 +1,9 @@
-"""Joins whose small side is broadcast only after its size has been measured.
+"""Scratch tables in the cluster's shared folder, and joins whose small side is one.
 
-The small side is first written to the cluster's shared folder, which cuts
-its lineage (a lost executor does not recompute it) and makes counting it
-cheap. It is then broadcast when it holds at most ``max_rows`` rows;
-beyond that the join falls back to a shuffle join, so a small side that grows
-with the data never overwhelms the driver or the executors.
+A written table cuts the lineage (a lost executor does not recompute the inputs) and gives Spark
+the table's true size in bytes, from which it chooses between a broadcast and a shuffle join by
+``spark.sql.autoBroadcastJoinThreshold``. A small side that grows with the data therefore never
+overwhelms the driver or the executors.
 """
 
 from __future__ import annotations
@@ -13,34 +12,23 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from cartflow.catalog import shared_folder
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from cartflow.catalog import delete_at_exit, shared_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the cluster's shared folder and continue from it.
 
-    This cuts the lineage (a lost executor does not recompute the inputs),
-    computes ``df`` once, and lets a count read the files' footers.
+    ``df`` is computed once. The table is removed when the application ends, since lazy results
+    may read it until then.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def sized_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small."""
-    small = materialize(small)
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+def sized_join(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small`` written out first, so that Spark plans by its size in bytes."""
+    return big.join(materialize(small), on, how)
