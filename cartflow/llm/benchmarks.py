@@ -7,6 +7,7 @@ alignment of the words scores how much of the item the passage holds, changes in
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections.abc import Iterable, Iterator
 
@@ -78,7 +79,7 @@ def _passages(known, n: int, reach: int):
                 new = np.flatnonzero(np.diff(at, prepend=-reach - 1) > reach) if len(at) else np.empty(0, dtype=np.int64)
                 new = np.union1d(new, np.flatnonzero(np.diff(owner[at], prepend=-1))) if len(at) else new
                 row, place, grams, passage = [], [], [], []
-                for a, b in zip(new, np.append(new[1:], len(at)), strict=True):
+                for a, b in itertools.pairwise([*new.tolist(), len(at)]):
                     text = owner[at[a]]
                     begin = max(at[a] - reach, words.first[text])
                     end = min(at[b - 1] + n + reach, words.first[text + 1])

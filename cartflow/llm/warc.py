@@ -12,6 +12,7 @@ import base64
 import gzip
 import hashlib
 import itertools
+import json
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.operators.joins import materialize, sized_join
+from cartflow.operators.joins import sized_join
 
 BREAK = b"\r\n\r\n"
 #: Each member ends with the record's size, whose last byte is 0 below 16 MB; see :func:`_member`.
@@ -124,45 +125,47 @@ def _batches(rows: Iterable[dict], schema: pa.Schema, size: int = 4 << 20) -> It
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-_MEMBERS = pa.schema([("archive", pa.string()), ("number", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()),
-                      ("record_id", pa.string()), ("type", pa.string()), ("url", pa.string()), ("member", pa.binary())])
+_WRITTEN = pa.schema([("part", pa.string()), ("archive", pa.string()), ("number", pa.int64()), ("value", pa.binary())])
 
 
 def _normalise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members of each archive with their offsets; a task reads whole files, one after another."""
+    """Members of each archive and their index entries; a task reads whole files, one after another."""
 
-    def members() -> Iterator[dict]:
+    def written() -> Iterator[dict]:
         pieces = (x for b in batches for x in zip(b.column("archive").to_pylist(), b.column("piece").to_pylist(), strict=True))
         for archive, own in itertools.groupby(pieces, key=lambda x: x[0]):
             offset = 0
             for number, record in enumerate(_records(piece for _, piece in own)):
                 fields, data = _fields(record)[0], _member(record)
-                yield {"archive": archive, "number": number, "offset": offset, "length": len(data), "member": data,
-                       **{name: fields.get(field, b"").decode() for name, field in (
-                           ("record_id", b"WARC-Record-ID"), ("type", b"WARC-Type"), ("url", b"WARC-Target-URI"))}}
+                entry = {"offset": offset, "length": len(data), "record_id": fields.get(b"WARC-Record-ID", b"").decode(),
+                         "type": fields.get(b"WARC-Type", b"").decode(), "url": fields.get(b"WARC-Target-URI", b"").decode()}
+                # The writer adds the zero byte that ends each member, and one after each entry.
+                yield {"part": "members", "archive": archive, "number": number, "value": data[:-1]}
+                yield {"part": "index", "archive": archive, "number": number, "value": json.dumps(entry).encode()}
                 offset += len(data)
 
-    return _batches(members(), _MEMBERS)
+    return _batches(written(), _WRITTEN)
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str) -> None:
-    """Rewrite the gzip archives in ``source`` with one member for each record.
+    """Rewrite the gzip archives in ``source`` with one member for each record, and index them.
 
-    ``target/archives`` gets one file for each input file, in a folder named after it, and
-    ``target/index`` the sidecar: ``archive``, ``offset``, ``length``, ``record_id``, ``type`` and ``url``.
-    A file is inflated once, as a stream, so memory holds a few records at a time. An archive that ends
-    within a record fails.
+    Each input file becomes one file in ``target/part=members/archive=<its name>`` and a sidecar in
+    ``target/part=index``, which :func:`read_index` reads. A file is inflated once, as a stream, and both
+    are written in the same pass. An archive that ends within a record fails.
     """
     name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
     # Compressed files are not split, so the pieces of one arrive in order.
     pieces = spark.read.option("lineSep", BREAK.decode()).text(source).select(name.alias("archive"), F.col("value").cast("binary").alias("piece"))
-    members = materialize(pieces.mapInArrow(
-        _normalise, "archive string, number long, offset long, length long, record_id string, type string, url string, member binary"))
-    members.drop("member", "number").write.parquet(f"{target}/index")
-    # Without its last byte, which the writer adds as the separator.
-    data = F.substring("member", F.lit(1), F.length("member") - 1).cast("string")
-    ordered = members.repartition("archive").sortWithinPartitions("archive", "number").select("archive", data.alias("value"))
-    ordered.write.option("lineSep", MEMBER_END.decode()).partitionBy("archive").text(f"{target}/archives")
+    written = pieces.mapInArrow(_normalise, "part string, archive string, number long, value binary")
+    ordered = written.sortWithinPartitions("part", "archive", "number").select("part", "archive", F.col("value").cast("string"))
+    ordered.write.option("lineSep", MEMBER_END.decode()).partitionBy("part", "archive").text(target)
+
+
+def read_index(spark: SparkSession, target: str) -> DataFrame:
+    """Where each record is: ``offset``, ``length``, ``record_id``, ``type``, ``url`` and ``archive``."""
+    entry = "offset long, length long, record_id string, type string, url string, part string, archive string"
+    return spark.read.schema(entry).option("lineSep", MEMBER_END.decode()).json(target).filter("part = 'index'").drop("part")
 
 
 def inflate_members(data: bytes, step: int = 1 << 16) -> Iterator[bytes]:
@@ -203,5 +206,5 @@ def read_archives(spark: SparkSession, target: str) -> DataFrame:
 
     A revisit's payload is empty; that of the page it refers to is its own. Page ids are whole numbers.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{target}/archives").select("content")
-    return files.mapInArrow(_read, "page_id long, record_type string, payload_digest string, refers_to long, payload binary")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(target)
+    return files.filter(F.contains("path", F.lit("/part=members/"))).select("content").mapInArrow(_read, "page_id long, record_type string, payload_digest string, refers_to long, payload binary")
