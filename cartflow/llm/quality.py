@@ -1,7 +1,8 @@
 """Document quality by the votes of similar labelled documents.
 
 Texts become latent-semantic vectors: counts of hashed three-byte terms, weighted by how few documents
-hold the term, projected on the main directions of the labelled texts. Each document is compared with
+hold the term, projected on the main directions of the labelled texts. One more term counts words that
+repeat the word before them, which no three bytes can show. Each document is compared with
 every labelled vector, and its nearest neighbours vote with their cosine as weight.
 """
 
@@ -15,33 +16,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TERMS = 1024
+from cartflow.llm.words import in_blocks, words_of
+
+HASHED = 1024
+#: The hashed terms and, last, the repeated words, which count this many times as much.
+TERMS = HASHED + 1
+REPEAT_WEIGHT = 8
 
 
 def term_counts(text: bytes | None, block: int = 1 << 20) -> np.ndarray:
     """Occurrences of each hashed three-byte term in the whole text."""
     raw = np.frombuffer(text or b"", dtype=np.uint8)
-    counts = np.zeros(TERMS, dtype=np.int64)
+    counts = np.zeros(HASHED, dtype=np.int64)
     for lo in range(0, len(raw) - 2, block):
         b = raw[lo : lo + block + 2].astype(np.uint32)
         code = (b[:-2] * np.uint32(65536) + b[1:-1] * np.uint32(256) + b[2:]) * np.uint32(2654435761)
-        counts += np.bincount(code >> np.uint32(22), minlength=TERMS)
+        counts += np.bincount(code >> np.uint32(22), minlength=HASHED)
     return counts
 
 
+def term_rows(texts: list[bytes | None]) -> np.ndarray:
+    """The counts of all terms, one row for each text."""
+    rows = np.zeros((len(texts), TERMS), dtype=np.float32)
+    for lo, hi in in_blocks(texts):
+        words = words_of(texts[lo:hi])
+        owner = words.owner()
+        again = (words.code[1:] == words.code[:-1]) & (owner[1:] == owner[:-1])
+        rows[lo:hi, HASHED] = np.bincount(owner[1:][again], minlength=hi - lo)
+        for row in range(lo, hi):
+            rows[row, :HASHED] = term_counts(texts[row])
+    return rows
+
+
 def _present(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of a partition that hold each term; the last cell counts the documents."""
     total = np.zeros(TERMS + 1, dtype=np.int64)
     for batch in batches:
-        for text in batch.column("text"):
-            total[:TERMS] += term_counts(text.as_py()) > 0
+        for lo in range(0, batch.num_rows, 1000):
+            total[:TERMS] += (term_rows(batch.column("text").slice(lo, 1000).to_pylist()) > 0).sum(axis=0)
         total[TERMS] += batch.num_rows
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS + 1)), pa.array(total)], names=["term", "n"])
 
 
-def _weighted(texts: Iterable[bytes | None], rarity: np.ndarray) -> np.ndarray:
-    rows = np.array([term_counts(t) for t in texts], dtype=np.float32).reshape(-1, TERMS)
-    return _unit(np.log1p(rows) * rarity)
+def _weighted(texts: list[bytes | None], rarity: np.ndarray) -> np.ndarray:
+    return _unit(np.log1p(term_rows(texts)) * rarity)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -61,6 +79,7 @@ class Voters:
     vectors: np.ndarray
     labels: np.ndarray
     neighbours: int
+    sharpness: int
 
     def score(self, texts: list[bytes | None]) -> np.ndarray:
         """The weighted share of good neighbours; without any likeness, the share of good labels."""
@@ -70,7 +89,7 @@ class Voters:
             return np.full(len(texts), prior)
         near = _unit(_weighted(texts, self.rarity) @ self.axes) @ self.vectors.T
         top = np.argpartition(near, len(self.labels) - k, axis=1)[:, len(self.labels) - k :]
-        weight = np.maximum(np.take_along_axis(near, top, axis=1), 0).astype(np.float64)
+        weight = np.maximum(np.take_along_axis(near, top, axis=1), 0).astype(np.float64) ** self.sharpness
         return ((weight * self.labels[top]).sum(axis=1) + 0.01 * prior) / (weight.sum(axis=1) + 0.01)
 
 
@@ -84,17 +103,18 @@ def _weigh(rarity: np.ndarray):
 
 
 def fit(corpus: DataFrame, labelled: DataFrame, text_column: str = "text", label_column: str = "quality",
-        voters: int = 8_192, directions: int = 64, neighbours: int = 15) -> Voters:
+        voters: int = 8_192, directions: int = 64, neighbours: int = 15, sharpness: int = 8) -> Voters:
     """Learn from ``labelled`` texts (label 1 is good), with term statistics of the whole ``corpus``.
 
     At most ``voters`` labelled texts vote, chosen by a hash of the text so that a run repeats. Rows
-    with a null label are left out.
+    with a null label are left out. A vote weighs the cosine to the power of ``sharpness``.
     """
     cells = corpus.select(F.col(text_column).cast("binary").alias("text")).mapInArrow(_present, "term long, n long")
     held = np.zeros(TERMS + 1)
     for row in cells.groupBy("term").agg(F.sum("n").alias("n")).collect():
         held[row["term"]] = row["n"]
     rarity = np.log((1 + held[TERMS]) / (1 + held[:TERMS])).astype(np.float32) + np.float32(0.1)
+    rarity[HASHED] *= REPEAT_WEIGHT
     chosen = (
         labelled.select(F.col(text_column).cast("binary").alias("text"), F.col(label_column).cast("double").alias("label"))
         .filter("label is not null").withColumn("order", F.xxhash64("text", "label"))
@@ -104,7 +124,7 @@ def fit(corpus: DataFrame, labelled: DataFrame, text_column: str = "text", label
     rows = chosen.filter(F.col("order") <= F.lit(last)).mapInArrow(_weigh(rarity), "row binary, label double").limit(voters).collect()
     terms = np.array([np.frombuffer(r["row"], dtype=np.float32) for r in rows], dtype=np.float32).reshape(-1, TERMS)
     axes = np.linalg.eigh(terms.T @ terms)[1][:, ::-1][:, :directions].astype(np.float32)
-    return Voters(rarity, axes, _unit(terms @ axes), np.array([r["label"] for r in rows], dtype=np.float64), neighbours)
+    return Voters(rarity, axes, _unit(terms @ axes), np.array([r["label"] for r in rows], dtype=np.float64), neighbours, sharpness)
 
 
 def score(docs: DataFrame, model: Voters, text_column: str = "text", block: int = 500) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 
-from cartflow.llm.quality import TERMS, fit, score, term_counts
+from cartflow.llm.quality import HASHED, fit, score, term_counts, term_rows
 
 
 def made_up(seed, good):
@@ -31,4 +31,5 @@ def test_odd_rows(spark):
 def test_terms_of_blocks_add_up():
     text = "añb c".encode() * 50
     assert term_counts(text, block=7).tolist() == term_counts(text).tolist() and term_counts(text).sum() == len(text) - 2
-    assert term_counts(b"ab").tolist() == [0] * TERMS
+    assert term_counts(b"ab").tolist() == [0] * HASHED
+    assert term_rows([b"a a b", None, b"b c c c"])[:, HASHED].tolist() == [1, 0, 2]
