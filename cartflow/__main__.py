@@ -5,7 +5,7 @@ Commands:
 * ``land-stream``  run the landing queries until stopped (or until drained with ``--available-now``);
 * ``land-batch``   backfill a topic folder into the events table once;
 * ``publish``      publish a request log folder to a topic folder;
-* ``count-by-type`` print the flagship count over a landed table.
+* ``count-by-type`` print the rows of each event type in a landed table, a JSON object a line.
 """
 
 from __future__ import annotations
@@ -79,7 +79,8 @@ def main(argv: list[str] | None = None) -> None:
         from cartflow.operators.analytics import count_by_type
         from cartflow.sources.events_table import read_events
 
-        count_by_type(read_events(spark, args.table).select("event_type")).show(1000, truncate=False)
+        for row in count_by_type(read_events(spark, args.table).select("event_type")).toLocalIterator():
+            print(json.dumps(row.asDict(), ensure_ascii=False))
 
 
 if __name__ == "__main__":

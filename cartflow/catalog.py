@@ -158,3 +158,9 @@ def has_commits(spark: SparkSession, path: str) -> bool:
     if not fs.exists(jpath):
         return False
     return any(not st.getPath().getName().startswith(".") for st in fs.listStatus(jpath))
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder at ``path`` holds data files or partitions."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(jpath))

@@ -87,5 +87,7 @@ def event_time(text: Column) -> Column:
 
 def utc_date_text(ts: Column) -> Column:
     """``yyyy-MM-dd`` text of the UTC calendar date of ``ts``; independent of the session zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    micros = F.unix_micros(ts)
+    # Whole numbers only: as doubles, times near midnight of far years would round up a day.
+    days = F.call_function("div", micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")

@@ -16,6 +16,8 @@ code generation and run on every executor without Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +31,23 @@ def payload_text(value: Column | str) -> Column:
 
 
 def parse_struct(text: Column, schema: T.StructType) -> Column:
-    """Tolerant parse of ``text`` into ``schema``; bad fields become null."""
-    return F.from_json(text, schema, PERMISSIVE)
+    """Tolerant parse of ``text`` into ``schema``; bad fields become null.
+
+    A string is no number, also where it reads ``"NaN"`` or ``"Infinity"``; the bare words are.
+    """
+    parsed = F.from_json(text, schema, PERMISSIVE)
+    numbers = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    if not numbers:
+        return parsed
+
+    def without_quoted(row: Column) -> Column:
+        for name in numbers:
+            value = row[name]
+            quoted = text.rlike("[\"']" + re.escape(name) + "[\"']\\s*:\\s*[\"']")
+            row = row.withField(name, F.when(~((F.isnan(value) | (F.abs(value) == float("inf"))) & quoted), value))
+        return row
+
+    return F.get(F.transform(F.array(parsed), without_quoted), F.lit(0))
 
 
 def tolerant_map(text: Column, value_type: str = "string") -> Column:
@@ -39,9 +56,16 @@ def tolerant_map(text: Column, value_type: str = "string") -> Column:
     Null when the text is not a JSON object (plain text, truncated JSON, an
     array, a scalar, ``null`` or empty). With ``value_type="string"`` nested
     values come back as their JSON text and strings unquoted; with
-    ``"variant"`` every value keeps its JSON kind.
+    ``"variant"`` every value keeps its JSON kind. A repeated key is one entry
+    with its last value.
     """
-    return F.from_json(text, f"map<string,{value_type}>", PERMISSIVE)
+    def last_values(fields: Column) -> Column:
+        keys, backwards = F.array_distinct(F.map_keys(fields)), F.reverse(F.map_keys(fields))
+        last = F.transform(keys, lambda k: F.element_at(F.reverse(F.map_values(fields)), F.array_position(backwards, k).cast("int")))
+        return F.when(F.size(keys) == F.size(F.map_keys(fields)), fields).otherwise(F.map_from_arrays(keys, last))
+
+    parsed = F.from_json(text, f"map<string,{value_type}>", PERMISSIVE)
+    return F.get(F.transform(F.array(parsed), last_values), F.lit(0))
 
 
 def is_json_object(text: Column) -> Column:
@@ -50,12 +74,18 @@ def is_json_object(text: Column) -> Column:
 
 
 def strict_variant(text: Column) -> Column:
-    """Standard-JSON parse to VARIANT; null when the text is not valid JSON.
+    """Standard-JSON parse to VARIANT; null when the text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is parsed as an array's first element, followed
+    by its own checksum: anything after the value breaks the array or takes the checksum's place.
 
     Build the DataFrame inside :func:`last_key_wins` so that a repeated key
     keeps its last value instead of failing the parse.
     """
-    return F.try_parse_json(text)
+    seal = F.md5(text.cast("binary"))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    whole = F.transform(F.array(sealed), lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == seal, F.variant_get(v, "$[0]", "variant")))
+    return F.get(whole, F.lit(0))
 
 
 class last_key_wins:

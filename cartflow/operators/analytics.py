@@ -34,11 +34,6 @@ def partition_inventory(df: DataFrame) -> DataFrame:
     )
 
 
-def partition_row_counts(df: DataFrame) -> DataFrame:
-    """Rows per written partition, as read back from a partitioned table."""
-    return df.groupBy("event_type", "event_date").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def late_partitions(landed_with_created: DataFrame) -> DataFrame:
     """Partitions receiving late rows: rows dated before their message's create date.
 

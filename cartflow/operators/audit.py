@@ -80,28 +80,18 @@ def key_mismatch_messages(messages: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("key").eqNullSafe(F.col("session_id")))
 
 
-def restart_overlap(messages: DataFrame, tail: DataFrame, max_bound_terms: int = 1000) -> DataFrame:
+def restart_overlap(messages: DataFrame, tail: DataFrame) -> DataFrame:
     """Per tail partition: offsets re-read after a restart, how many changed, how many are new.
 
     Only messages at or after each partition's first tail offset can have
-    been re-read. Those bounds (one row per topic partition) are turned into
-    a scan filter, ``(partition = p AND offset >= o) OR ...``, so the earlier
-    topic's files and row groups below the bounds are skipped instead of read;
-    with more partitions than ``max_bound_terms`` the least bound is used.
-    The exact per-partition bound is applied again in the join.
+    been re-read. The least of those bounds is a scan filter, so the earlier
+    topic's files and row groups below it are skipped instead of read; the
+    exact bound of each partition is applied in the join.
     """
     keys = ["topic", "partition", "offset"]
     starts = materialize(tail.groupBy("topic", "partition").agg(F.min("offset").alias("_from")))
-    bounds = starts.limit(max_bound_terms + 1).collect()
-    if len(bounds) <= max_bound_terms:
-        scan_filter = F.lit(False)
-        for b in bounds:
-            scan_filter = scan_filter | ((F.col("partition") == b["partition"]) & (F.col("offset") >= b["_from"]))
-        # Counted above: at most max_bound_terms rows, safe to broadcast.
-        recent = messages.filter(scan_filter).join(F.broadcast(starts), ["topic", "partition"])
-    else:
-        least = starts.agg(F.min("_from")).first()[0]
-        recent = sized_join(messages.filter(F.col("offset") >= F.lit(least)), starts, ["topic", "partition"])
+    least = starts.agg(F.min("_from")).first()[0]
+    recent = messages.filter(F.col("offset") >= F.lit(least)).join(starts, ["topic", "partition"])
     recent = recent.filter(F.col("offset") >= F.col("_from"))
     original = recent.select(
         *keys, F.lit(True).alias("_seen"),

@@ -23,6 +23,7 @@ assembled into type names.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 
 from cartflow.functions.json import payload_text, tolerant_map, variant_kind
 from cartflow.operators.joins import materialize
-from cartflow.schemas import PARTITION_COLUMNS, TABLE_SCHEMA
+from cartflow.schemas import PARTITION_COLUMNS, TABLE_SCHEMA, quote
 
 KIND_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "array": "STRING"}
 
@@ -155,7 +156,9 @@ def evolved_schema(current: T.StructType, discovered: list[tuple[str, str]]) ->
 
 
 def _ddl_type(type_name: str) -> T.DataType:
-    return T.StructType.fromDDL(f"x {type_name}").fields[0].dataType
+    """The type a report names; member names may hold any character but ``<``, ``>``, ``,`` and ``:``."""
+    quoted = re.sub(r"(?<=[<,])(\s*)([^<>,:]+):", lambda m: f"{m[1]}{quote(m[2])}:", type_name)
+    return T.StructType.fromDDL(f"x {quoted}").fields[0].dataType
 
 
 def schema_report(schema: T.StructType, partition_by=PARTITION_COLUMNS,

@@ -77,15 +77,17 @@ def read_events_pruned(
     types: tuple[str, ...] | None = READ_TYPES,
     dates: tuple[str, str] | None = READ_DATES,
 ) -> DataFrame:
-    """Events of chosen types and days, read from the partitioned table by partition pruning.
+    """Events of chosen types and days.
 
-    The events table is laid out as it is in the warehouse (partitioned by
-    type then date) and read back with both filters on partition columns, so
-    only the matching folders are listed and scanned.
+    Both filters go to the scan of the given table: a table laid out by type and day reads only the
+    matching folders, a plain one skips the row groups that cannot match.
     """
-    path = run_warehouse(spark, "read_events_pruned").table_path("events")
-    write_events(conform(read_table(spark, data_dir, "event_history", spread_out=False), TABLE_SCHEMA), path)
-    return read_events(spark, path, types=types, dates=dates)
+    events = conform(read_table(spark, data_dir, "event_history", spread_out=False), TABLE_SCHEMA)
+    if types is not None:
+        events = events.filter(F.col("event_type").isin(list(types)))
+    if dates is not None:
+        events = events.filter(F.col("event_date").between(*dates))
+    return events
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cartflow.catalog import add_columns, ensure_namespace, ensure_table, run_warehouse
 from cartflow.functions.json import parse_struct, payload_text, tolerant_map
-from cartflow.operators.analytics import partition_row_counts
+from cartflow.operators.analytics import count_by_type_and_date
 from cartflow.operators.evolution import discover_fields, evolved_schema, schema_report
 from cartflow.operators.parse import conform, decode_payload, parse_events, parse_messages
 from cartflow.operators.quality import lands
@@ -128,7 +128,7 @@ def land_full_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def fanout_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in one batch across many partitions; rows per partition as read back."""
     run = land_messages(read_table(spark, data_dir, "event_messages"), run_warehouse(spark, "fanout_partitioned_write"))
-    return partition_row_counts(read_events(spark, run.table_path))
+    return count_by_type_and_date(read_events(spark, run.table_path)).withColumnRenamed("count", "rows")
 
 
 def land_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,4 +94,10 @@ def quote(name: str) -> str:
 
 def ddl(schema: T.StructType) -> str:
     """Column list of ``schema`` as SQL DDL, for CREATE TABLE and ALTER TABLE."""
-    return ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+
+    def name(kind: T.DataType) -> str:
+        if isinstance(kind, T.StructType):
+            return "struct<" + ",".join(f"{quote(f.name)}:{name(f.dataType)}" for f in kind.fields) + ">"
+        return kind.simpleString()
+
+    return ", ".join(f"{quote(f.name)} {name(f.dataType)}" for f in schema.fields)

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cartflow.catalog import has_commits
 from cartflow.schemas import PARTITION_COLUMNS
 
 
@@ -41,10 +43,20 @@ def salt_by_partition(df: DataFrame, partition_by: Sequence[str] = PARTITION_COL
     For plans without adaptive execution (streaming micro-batches), where a
     plain hash on the partition columns would put a hot partition on one task.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    hashed = [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in hashed]), F.lit(buckets))
     return df.repartition(*[F.col(c) for c in partition_by], salt)
 
 
+class StreamedTable(RuntimeError):
+    """A batch write to a folder whose rows only a stream's commit log makes visible."""
+
+
+def refuse_streamed(spark: SparkSession, path: str) -> None:
+    if has_commits(spark, path):
+        raise StreamedTable(f"{path} is written by a stream; land these rows through it")
+
+
 def write_events(
     df: DataFrame,
     path: str,
@@ -53,11 +65,17 @@ def write_events(
     mode: str = "append",
     fmt: str = "parquet",
 ) -> None:
-    """Append ``df`` to the table folder at ``path``, partitioned by ``partition_by``."""
+    """Append ``df`` to the table folder at ``path``, partitioned by ``partition_by``.
+
+    Refused for a folder that a stream writes: readers follow the stream's commit log, so the rows
+    would never show. Backfill such a table through its stream.
+    """
+    refuse_streamed(df.sparkSession, path)
     out = cluster_by_partition(df, partition_by) if cluster else df
     out.write.mode(mode).format(fmt).partitionBy(*partition_by).save(path)
 
 
 def write_quarantine(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append rejected rows, raw payload included, to the quarantine folder."""
+    """Append rejected rows, raw payload included, to a quarantine folder that no stream writes."""
+    refuse_streamed(df.sparkSession, path)
     df.write.mode("append").format(fmt).save(path)

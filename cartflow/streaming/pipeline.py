@@ -20,6 +20,7 @@ which is what a broker source guarantees by itself.
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.catalog import (
-    Warehouse, ensure_namespace, ensure_table, has_commits, path_exists, warehouse_from_conf,
+    Warehouse, ensure_namespace, ensure_table, has_commits, has_data, path_exists, warehouse_from_conf,
 )
 from cartflow.operators.parse import conform, parse_messages
 from cartflow.operators.quality import invalid_records, lands
@@ -100,23 +101,28 @@ class LandingPipeline:
         return f"{self.warehouse.table_path(self.config.table)}_invalid"
 
     def drain(self) -> None:
-        """Wait until every query has consumed what was available (``availableNow`` runs)."""
+        """Wait until every query has consumed what was available (``availableNow`` runs).
+
+        A query that fails stops the others.
+        """
         try:
-            for q in self.queries.values():
-                q.awaitTermination()
+            while (active := [q for q in self.queries.values() if q.isActive]) and not self._failed():
+                active[0].awaitTermination(1)
         finally:
             self.stop()
 
     def await_termination(self, timeout: int | None = None) -> None:
-        """Block until any query ends (or fails), then stop them all."""
+        """Block until any query of this pipeline ends (or fails), then stop them all."""
+        end = None if timeout is None else time.monotonic() + timeout
         try:
-            if timeout is None:
-                self.spark.streams.awaitAnyTermination()
-            else:
-                self.spark.streams.awaitAnyTermination(timeout)
+            while all(q.isActive for q in self.queries.values()) and (end is None or time.monotonic() < end):
+                next(iter(self.queries.values())).awaitTermination(1)
         finally:
             self.stop()
 
+    def _failed(self) -> bool:
+        return any(not q.isActive and q.exception() is not None for q in self.queries.values())
+
     def stop(self) -> None:
         for q in self.queries.values():
             if q.isActive:
@@ -149,6 +155,8 @@ def _check_pairing(spark: SparkSession, sink_path: str, checkpoint: str) -> None
             f"{sink_path} already has commits but checkpoint {checkpoint} is new; "
             "a new checkpoint would skip or repeat data. Resume on the original checkpoint."
         )
+    if not has_commits(spark, sink_path) and has_data(spark, sink_path):
+        raise CheckpointMismatch(f"{sink_path} holds rows written in batch, which a stream's commit log would hide")
 
 
 def start_pipeline(spark: SparkSession, config: LandingConfig) -> LandingPipeline:

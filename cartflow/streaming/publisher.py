@@ -8,12 +8,14 @@ batch over the same requests publish the same messages.
 
 A batch records a marker after both appends succeed, holding its accepted and
 rejected counts (the endpoint's per-request outcome, counted per batch); a
-batch replayed after a restart finds its marker and is skipped, so a completed
-batch is never published twice. (A Kafka topic needs no marker: its sink is the broker.)
+batch replayed after a restart on the same checkpoint finds its marker and is
+skipped, so a completed batch is never published twice. (A Kafka topic needs no marker: its sink is the broker.)
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,7 +43,9 @@ def start_publisher(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     requests = reader.load(requests_source)
-    markers = f"{topic_path.rstrip('/')}_published"
+    # Batches are numbered anew for each checkpoint, so their markers are kept apart.
+    run = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    markers = f"{topic_path.rstrip('/')}_published/checkpoint={run}"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         marker = f"{markers}/batch={batch_id}"

@@ -7,6 +7,8 @@ import duckdb
 import pytest
 
 from cartflow.plans import audits
+from cartflow.sinks.events_table import write_events
+from cartflow.sources.events_table import read_events
 
 TABLES = ["event_messages", "message_tail", "event_history", "api_requests"]
 
@@ -87,10 +89,18 @@ def test_late_partitions_only_hold_rows_dated_before_creation(spark, mid_dir):
     assert all(r.event_date < "2024-04-01" for r in rows)
 
 
-def test_pruned_read_scans_only_matching_partitions(spark, mid_dir):
-    df = audits.read_events_pruned(spark, mid_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+def test_pruned_read_pushes_both_filters_to_the_scan(spark, small_dir):
+    plan = audits.read_events_pruned(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    pushed = plan.split("PushedFilters: [")[1].split("]\n")[0]
+    assert "event_type" in pushed and "event_date" in pushed
+
+
+def test_partitioned_table_reads_only_matching_folders(spark, small_dir, scratch):
+    write_events(spark.read.parquet(f"{small_dir}/event_history.parquet"), f"{scratch}/events")
+    table = read_events(spark, f"{scratch}/events", types=audits.READ_TYPES, dates=audits.READ_DATES)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(map(str, table.collect())) == sorted(map(str, audits.read_events_pruned(spark, small_dir).collect()))
 
 
 def test_type_and_date_counts_read_two_columns(spark, mid_dir):
