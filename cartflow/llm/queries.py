@@ -21,6 +21,7 @@ URL_RULES = (
 )
 SHARDS = 40
 GOOD_SCORE = 0.3
+VOTERS = 8_192
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +64,11 @@ def held_out() -> Column:
 
 def scored_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with the votes of the labelled documents in ``data_dir``."""
-    labels = read_table(spark, data_dir, "labels", spread_out=False).filter(~held_out()).select("doc_id", "quality")
-    known = _documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id")
-    return quality.score(docs, quality.fit(docs, known))
+    labels = read_table(spark, data_dir, "labels", spread_out=False).filter(~held_out() & F.col("quality").isNotNull())
+    # The voters are chosen before their texts are fetched: at most VOTERS small rows, so no text moves.
+    chosen = F.broadcast(labels.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(VOTERS))
+    known = _documents(spark, data_dir).select("doc_id", "text").join(chosen, "doc_id")
+    return quality.score(docs, quality.fit(docs, known, voters=VOTERS))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
