@@ -89,10 +89,11 @@ def strict_variant(text: Column) -> Column:
 
 
 class last_key_wins:
-    """Context manager: variant parses planned inside it keep a repeated key's last value.
+    """Context manager: variant parses inside it keep a repeated key's last value.
 
-    The setting is read when an expression is analysed, so only DataFrames
-    built inside the block are affected; the previous value is restored after.
+    ``try_parse_json`` reads the setting when it is analysed, so the DataFrame must be built inside the
+    block; ``from_json`` to variants reads it when it runs, so its action must be inside too. The
+    previous value is restored after.
     """
 
     KEY = "spark.sql.variant.allowDuplicateKeys"

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartflow.functions.json import payload_text, tolerant_map, variant_kind
+from cartflow.functions.json import last_key_wins, payload_text, tolerant_map, variant_kind
 from cartflow.operators.joins import materialize
 from cartflow.schemas import PARTITION_COLUMNS, TABLE_SCHEMA, quote
 
@@ -117,9 +117,10 @@ def discover_fields(messages: DataFrame, known: T.StructType = TABLE_SCHEMA) ->
     """Top-level payload fields absent from ``known``: ``field_name``, ``data_type``, ``messages``."""
     spark = messages.sparkSession
     payloads = messages.select(payload_text("value").alias("payload"))
-    counts = field_kind_counts(payloads)
     known_lower = [f.name.lower() for f in known.fields]
-    rows = counts.collect()
+    # The setting counts when the parse runs, and everything runs here.
+    with last_key_wins(spark):
+        rows = field_kind_counts(payloads).collect()
     types = _type_names(rows)
     totals: dict[str, int] = defaultdict(int)
     for r in rows:

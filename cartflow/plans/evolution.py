@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.catalog import add_columns, ensure_namespace, ensure_table, run_warehouse
-from cartflow.functions.json import parse_struct, payload_text, tolerant_map
+from cartflow.functions.json import last_key_wins, parse_struct, payload_text, tolerant_map
 from cartflow.operators.analytics import count_by_type_and_date
 from cartflow.operators.evolution import discover_fields, evolved_schema, schema_report
 from cartflow.operators.parse import conform, decode_payload, parse_events, parse_messages
@@ -21,8 +21,8 @@ from cartflow.operators.quality import lands
 from cartflow.plans.landing import land_messages
 from cartflow.plans.streams import _run, _source
 from cartflow.schemas import (
-    BASE_SCHEMA, FULL_SCHEMA, FULL_TABLE_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMA,
-    WIDENED_COLUMNS,
+    BASE_SCHEMA, FULL_SCHEMA, FULL_TABLE_SCHEMA, PARTITION_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA,
+    WIDENED_COLUMNS, quote,
 )
 from cartflow.sinks.events_table import write_events
 from cartflow.sources.dataset import read_table
@@ -94,7 +94,8 @@ def land_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_messages(messages, BASE_SCHEMA, keep=(), keep_payload=True)
     landed = parsed.filter(lands()).withColumn("extras", extras_of(F.col("payload"), tuple(BASE_SCHEMA.fieldNames())))
     path = wh.table_path("events")
-    write_events(conform(landed, EXTRAS_SCHEMA), path)
+    with last_key_wins(spark):
+        write_events(conform(landed, EXTRAS_SCHEMA), path)
     return read_events(spark, path, schema=EXTRAS_SCHEMA)
 
 
@@ -132,27 +133,24 @@ def fanout_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic as a stream, discover new payload fields, widen the table, restart wider.
-
-    The table starts with the columns of ``event_history``, the events table
-    as landed before. The first run lands ``event_messages`` into it. The
-    fields the table lacks are then discovered, added to the table as
-    nullable columns, and the stream is restarted on the same checkpoint
-    with the wider parse and table schemas; it lands the tail read after the
-    stop. Rows landed before the change read null in the new columns.
+    """Add a column for every new payload field before the messages that hold it land.
+
+    The table starts with the columns of ``event_history``. Before each run of the stream, the fields of
+    the messages it will read are discovered and those the table lacks are added as nullable columns. The
+    first run lands ``event_messages``; the second resumes its checkpoint, with the wider schema, and
+    lands the tail read after the stop. Returns the rows of ``event_history``, null in the new
+    columns, with the landed ones.
     """
     wh = run_warehouse(spark, "land_with_schema_evolution")
-    history = read_table(spark, data_dir, "event_history", spread_out=False)
-    current = conform(history, TABLE_SCHEMA).schema
-    first = LandingConfig(source=_source(data_dir, "event_messages"), warehouse=wh.root, table_schema=current)
-    _run(spark, first)
-    name = first.catalog_name
-    found = [(r.field_name, r.data_type) for r in discover_fields(read_table(spark, data_dir, "event_messages"), current).collect()]
-    wider = evolved_schema(current, found)
-    added = T.StructType(wider.fields[len(current.fields):])
-    add_columns(spark, name, added)
-    parse_wider = T.StructType(list(BASE_SCHEMA.fields) + list(added.fields))
-    second = LandingConfig(source=_source(data_dir, "event_messages", "message_tail"), warehouse=wh.root,
-                           parse_schema=parse_wider, table_schema=wider)
-    pipe = _run(spark, second)
-    return read_events(spark, pipe.table_path, schema=wider)
+    history = conform(read_table(spark, data_dir, "event_history", spread_out=False), TABLE_SCHEMA)
+    schema, name, path = history.schema, _table_name(spark, "events"), wh.table_path("events")
+    ensure_table(spark, name, schema, path, PARTITION_COLUMNS)
+    for new, read in (("event_messages", ("event_messages",)), ("message_tail", ("event_messages", "message_tail"))):
+        found = [(r.field_name, r.data_type) for r in discover_fields(read_table(spark, data_dir, new), schema).collect()]
+        wider = evolved_schema(schema, found)
+        add_columns(spark, name, T.StructType(wider.fields[len(schema.fields):]))
+        schema = wider
+        _run(spark, LandingConfig(
+            source=_source(data_dir, *read), warehouse=wh.root, catalog_name=name, table_schema=schema,
+            parse_schema=T.StructType(list(BASE_SCHEMA.fields) + schema.fields[len(TABLE_SCHEMA.fields):])))
+    return history.unionByName(read_events(spark, path, schema=schema), allowMissingColumns=True).select(*map(quote, schema.names))
