@@ -21,9 +21,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    others = simhash.near_duplicates(docs).filter("component_id < doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """One document of each group of near copies: that with the smallest id, or any id before none.
+
+    Rows that share an id are told apart by their texts; of rows that share both, one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    named = docs.withColumn("_row", row)
+    found = materialize(simhash.near_duplicates(named, "_row"))
+    left = named.join(found.filter("component_id < _row").select("_row"), "_row", "left_anti")
+    # Few rows are repeated in full, if any; only those are shuffled.
+    twice = found.groupBy("_row").count().filter("count > 1").select("_row")
+    repeated = left.join(twice, "_row", "left_semi").dropDuplicates(["_row"])
+    return left.join(twice, "_row", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
