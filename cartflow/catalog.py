@@ -152,6 +152,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of folder ``source`` into folder ``target``, each in one step.
+
+    Called again after a stop, it moves those that are left.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs, folder = _fs(spark, source)
+    fs.mkdirs(path(target))
+    for found in fs.listStatus(folder):
+        name = found.getPath().getName()
+        if not name.startswith(("_", ".")) and not fs.rename(found.getPath(), path(f"{target}/{name}")):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def has_commits(spark: SparkSession, path: str) -> bool:
     """Whether a streaming file sink at ``path`` has committed any batch."""
     fs, jpath = _fs(spark, f"{path.rstrip('/')}/_spark_metadata")

@@ -6,10 +6,12 @@ beside it, exactly as the batch publisher does. For a topic folder the
 offsets of a batch continue after those already written, so a stream and a
 batch over the same requests publish the same messages.
 
-A batch records a marker after both appends succeed, holding its accepted and
-rejected counts (the endpoint's per-request outcome, counted per batch); a
-batch replayed after a restart on the same checkpoint finds its marker and is
-skipped, so a completed batch is never published twice. (A Kafka topic needs no marker: its sink is the broker.)
+A batch is first written beside the topic. Its marker, which holds its accepted
+and rejected counts (the endpoint's per-request outcome, counted per batch),
+then fixes it, and its files move into the topic one by one. A batch replayed
+after a stop is written anew if it has no marker; if it has one, only the files
+not yet moved are. So every batch is published once, wherever a run stops.
+(A Kafka topic needs no marker: its sink is the broker.)
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import hashlib
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.catalog import path_exists
+from cartflow.catalog import move_files, path_exists
 from cartflow.operators.ingest import report_rows
 from cartflow.schemas import REQUEST_SCHEMA
 
@@ -46,17 +48,21 @@ def start_publisher(
     # Batches are numbered anew for each checkpoint, so their markers are kept apart.
     run = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
     markers = f"{topic_path.rstrip('/')}_published/checkpoint={run}"
+    staged = f"{topic_path.rstrip('/')}_staged/{run}"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{markers}/batch={batch_id}"
-        if path_exists(spark, marker):
-            return
-        seen = Observation(f"ingest_outcomes_{batch_id}")
-        publish(batch, topic_path, rejects_path, partitions=partitions, observation=seen)
-        rows = [(batch_id, o, r, n) for o, r, n in report_rows(seen.get)]
-        spark.createDataFrame(rows or [(batch_id, "accepted", None, 0)],
-                              "batch_id long, outcome string, reason string, requests bigint",
-                              ).coalesce(1).write.mode("overwrite").parquet(marker)
+        marker, staging = f"{markers}/batch={batch_id}", f"{staged}/{batch_id}"
+        if not path_exists(spark, marker):
+            seen = Observation(f"ingest_outcomes_{batch_id}")
+            publish(batch, topic_path, rejects_path, partitions=partitions, observation=seen, staging=staging)
+            rows = [(batch_id, o, r, n) for o, r, n in report_rows(seen.get)]
+            report = spark.createDataFrame(rows or [(batch_id, "accepted", None, 0)],
+                                           "batch_id long, outcome string, reason string, requests bigint")
+            report.coalesce(1).write.mode("overwrite").parquet(f"{staging}/report")
+        # The marker's folder is the point from which the batch is fixed.
+        move_files(spark, f"{staging}/report", marker)
+        move_files(spark, f"{staging}/topic", topic_path)
+        move_files(spark, f"{staging}/rejects", rejects_path)
 
     w = requests.writeStream.queryName(PUBLISH_QUERY).option("checkpointLocation", checkpoint).foreachBatch(publish_batch)
     if available_now:
