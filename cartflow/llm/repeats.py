@@ -222,7 +222,9 @@ def remove_repeated_passages(
         _passages(window), f"id {id_type}, key long, at int, windows int, anchor long, check long, words binary"))
 
     shared = passages.filter("words is null")
-    earliest = shared.groupBy("anchor", "check").agg(F.min("id").alias("first"))
+    # Written out, so that Spark can split the join where one passage has a large share of the windows.
+    earliest = shared.groupBy("anchor", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    earliest = materialize(earliest.filter("first < last").select("anchor", "check", "first"))
     crowded = shared.join(earliest, ["anchor", "check"]).filter("id > first").select("id", "key", "at", "windows")
 
     single = passages.filter("words is not null")
