@@ -134,14 +134,18 @@ def _search(window: int):
         # Runs with the same words fold into the first document's.
         earliest = shard.groupby("words")["id"].transform("min")
         copies = shard.loc[shard["id"] > earliest, ["id", "key", "at", "windows"]]
-        own = shard[shard["id"] == earliest].drop_duplicates("words").reset_index(drop=True)
-        text, at = repeated_windows(own["id"].to_numpy(), own["words"].tolist(), window)
-        found = own.loc[text, ["id", "key", "at"]].assign(windows=1)
-        found["at"] += at
+        own = shard[shard["id"] == earliest]
+        once = own.drop_duplicates("words")
+        text, at = repeated_windows(once["id"].to_numpy(), once["words"].tolist(), window)
         # Neighbouring windows become one row.
-        new = np.ones(len(found), dtype=bool)
+        new = np.ones(len(text), dtype=bool)
         new[1:] = (text[1:] != text[:-1]) | (at[1:] != at[:-1] + 1)
-        found = found[new].assign(windows=np.diff(np.append(np.flatnonzero(new), len(new))))
+        begin = np.flatnonzero(new)
+        found = pd.DataFrame({"words": once["words"].to_numpy()[text[begin]], "within": at[begin], "windows": np.diff(np.append(begin, len(new)))})
+        # The first document may hold the same run several times; what is found in one is in each.
+        found = own[["id", "key", "at", "words"]].merge(found, on="words")
+        found["at"] += found["within"]
+        found = found[["id", "key", "at", "windows"]]
         return pd.concat([copies, found]) if len(found) else copies
 
     return run

@@ -56,6 +56,19 @@ def test_equals_comparison_of_all_windows(spark, seed, crowd):
     assert sorted([(r.doc_id, r.n_words, r.n_removed, WORD.findall(r.text or "")) for r in got], key=str) == expected(rows, 8)
 
 
+@pytest.mark.parametrize("crowd", [1000, 2])
+def test_passage_in_a_block_that_its_document_repeats(spark, crowd):
+    """Every copy of the passage goes, also from a second row with the same id."""
+    rows = []
+    for k in range(0, 60, 3):
+        passage, before, after = (" ".join(f"{part}{k}.{n}" for n in range(20)) for part in "pba")
+        block = f"{before} {passage} {after}"
+        rows += [(k, f"one {passage} two"), (k + 1, f"{block} {block}"), (k + 1, f"{block} end")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = remove_repeated_passages(df, window=8, gram=3, crowd=crowd).collect()
+    assert sorted([(r.doc_id, r.n_words, r.n_removed, WORD.findall(r.text)) for r in got], key=str) == expected(rows, 8)
+
+
 def test_texts_without_repeats_are_unchanged_and_other_columns_stay(spark):
     passage = " ".join(f"p{k}" for k in range(12))
     rows = [(1, f"  one\n\n{passage} end ", "n", 7), (2, f"two  {passage}\nrest", None, 8), (3, " as\tit is ", "x", 9)]
