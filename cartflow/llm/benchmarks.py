@@ -1,8 +1,8 @@
 """Training documents that hold test items, word for word or edited.
 
-Each test item is represented by its rarest word groups in the corpus, at least one in every few
-words. Passages of documents around such seeds join the items that share them, and a Smith-Waterman
-alignment of the words scores how much of the item the passage holds, changes included.
+Every word group of a test item is a seed, so that an edit hides only the groups it touches. Passages
+of documents around seeds join the items that share them, and a Smith-Waterman alignment of the words
+scores how much of the item the passage holds, changes included.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.words import gram_codes, in_blocks, words_of
@@ -52,20 +52,6 @@ def _item_grams(n: int):
     return run
 
 
-def _occurrences(known, n: int):
-    """Word groups of the corpus that may be an item's, counted for each batch."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for lo, hi in in_blocks(texts):
-                code = _grams(texts[lo:hi], n)[3]
-                values, count = np.unique(code[known.value[_slot(code)]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(count)], names=["gram", "n"])
-
-    return run
-
-
 def _passages(known, n: int, reach: int):
     """Passages around possible seeds: those less than ``reach`` words apart share one."""
 
@@ -139,14 +125,13 @@ def find_test_items(
     item_column: str = "item_id",
     item_text_column: str = "text",
     gram: int = 3,
-    spread: int = 4,
     least_score: float = 0.6,
 ) -> DataFrame:
     """Pairs of a document and a test item that it holds: ids, ``score`` and ``at``.
 
     ``score`` is the alignment's share of a full match, at least ``least_score``; ``at`` is the word at
-    which the best passage starts. A copy is found if any ``gram + spread - 1`` consecutive words of the
-    item are left as they were. Case and ASCII punctuation are ignored.
+    which the best passage starts. A copy is found if any ``gram`` consecutive words of the item
+    are left as they were. Case and ASCII punctuation are ignored.
 
     - Null and empty texts, and items of fewer than ``gram`` words, match nothing.
     - Repeated documents or items give one row for each pair of ids; null ids count as an id.
@@ -165,10 +150,7 @@ def find_test_items(
         return spark.sparkContext.broadcast(flags)
 
     own = materialize(tests.mapInArrow(_item_grams(gram), f"item {item_type}, at long, gram long"))
-    counted = texts.select("text").mapInArrow(_occurrences(known(own), gram), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, spread - 1)
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram")).over(ahead)
-    seeds = materialize(own.join(counted, "gram", "left").select("item", rarest.alias("seed")).select("item", F.col("seed.gram").alias("gram")).distinct())
+    seeds = materialize(own.select("item", "gram").distinct())
 
     # A passage reaches as far as the longest item could.
     reach = own.agg(F.max("at")).first()[0]

@@ -20,6 +20,16 @@ def test_copies_edits_and_clean_documents(spark):
     assert find_test_items(df.limit(0), bench).count() == 0 and find_test_items(df, bench.limit(0)).count() == 0
 
 
+def test_copies_with_every_fifth_word_replaced(spark):
+    """They are found wherever the edits fall, with or without a whole copy in the corpus."""
+    items = [(k, " ".join(f"{w}{k}" for w in ITEM.split())) for k in range(5)]
+    edited = [(k, " ".join("other" if n % 5 == k else w for n, w in enumerate(text.split()))) for k, text in items]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for whole in ([], [(k + 10, text) for k, text in items]):
+        df = spark.createDataFrame(edited + whole, "doc_id long, text string")
+        assert sorted((r.doc_id, r.item_id) for r in find_test_items(df, bench).collect()) == [(k, k % 10) for k, _ in edited + whole]
+
+
 def plain_score(a, b):
     """Smith-Waterman cell by cell."""
     h, best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)], 0
