@@ -84,11 +84,18 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
 
 
 def _records(pieces: Iterable[bytes]) -> Iterator[bytes]:
-    """Put the records of one stream together from the pieces between its breaks."""
-    pieces = iter(pieces)
-    for head in pieces:
+    """Put the records of one stream together from the pieces between its breaks.
+
+    A block that ends in a line break runs into the record's own break, which then ends within the next
+    piece; what follows it there is the next record's header.
+    """
+    pieces, rest = iter(pieces), b""
+    while (head := rest or next(pieces, None)) is not None:
+        rest = b""
         if not head.strip():
             continue
+        if not head.startswith(b"WARC/"):
+            raise ValueError("an archive has a record without a header")
         size = next(int(f.partition(b":")[2]) for f in head.split(b"\r\n") if f.lower().startswith(b"content-length:"))
         block, length = [], -len(BREAK)
         while length < size:
@@ -97,7 +104,9 @@ def _records(pieces: Iterable[bytes]) -> Iterator[bytes]:
                 raise ValueError("an archive ends within a record")
             block.append(piece)
             length += len(piece) + len(BREAK)
-        yield head + BREAK + BREAK.join(block)[:size]
+        data = BREAK.join(block)
+        rest = data[size:].lstrip(b"\r\n")
+        yield head + BREAK + data[:size]
 
 
 def _member(record: bytes) -> bytes:

@@ -52,6 +52,16 @@ def test_member_whose_size_ends_in_another_byte():
         list(warc.inflate_members(data[:-30]))
 
 
+def test_payloads_that_end_in_line_breaks(spark, scratch):
+    """Each page keeps its own bytes and leaves the next one its header."""
+    ends = ["\r\n" * n for n in (1, 3, 0, 2, 1, 1, 5)] + ["\r", "\n", "\r\n"]
+    pages = [(k, "u", f"page {k}{end}") for k, end in enumerate(ends)] + [(20, "u", "\r\n"), (21, "u", "last\r\n")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{scratch}/streams")
+    warc.normalise_archives(spark, f"{scratch}/streams", f"{scratch}/normal")
+    assert sorted((r.page_id, "u", bytes(r.payload).decode()) for r in warc.read_archives(spark, f"{scratch}/normal").collect()) == pages
+    assert {e.type for e in warc.read_index(spark, f"{scratch}/normal").collect()} == {"response"}
+
+
 def test_no_pages(spark, scratch):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(df, f"{scratch}/streams")
