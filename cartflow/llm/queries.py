@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.catalog import delete_at_exit, shared_folder
-from cartflow.llm import benchmarks, bpe, chat, lines, quality, repeats, shards, simhash, urls, warc
+from cartflow.llm import benchmarks, bpe, chat, divergence, lines, mixing, quality, repeats, shards, simhash, urls, warc
+from cartflow.operators.joins import materialize
 from cartflow.sources.dataset import read_table
 
 URL_RULES = (
@@ -133,3 +134,16 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, clean it by lines and judge what is left."""
     judged = lines.judge_lines(_documents(spark, data_dir).select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the sources of each language by their frequent terms."""
+    return divergence.compare_sources(_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources by weight and report how many words the mix takes of each document."""
+    size = F.coalesce(F.regexp_count("text", F.lit("[^ \t-\r]+")), F.lit(0)).cast("long")
+    sized = materialize(_documents(spark, data_dir).select("doc_id", "source", size.alias("size")))
+    return mixing.mix_sources(sized).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"))

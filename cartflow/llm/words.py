@@ -52,7 +52,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def _codes(raw: np.ndarray, start: np.ndarray, end: np.ndarray, block: int = 1 << 18) -> np.ndarray:
+def word_codes(raw: np.ndarray, start: np.ndarray, end: np.ndarray, block: int = 1 << 18) -> np.ndarray:
     """A 64-bit hash for each word, working through blocks of about ``block`` bytes."""
     out = np.empty(len(start), dtype=np.uint64)
     lo = 0
@@ -68,18 +68,23 @@ def _codes(raw: np.ndarray, start: np.ndarray, end: np.ndarray, block: int = 1 <
     return mix(out)
 
 
-def words_of(texts: Sequence[bytes | None]) -> Words:
-    """The words of ``texts``; a null text has none."""
+def words_of(texts: Sequence[bytes | None], between: np.ndarray = SPACE, hashed: int | None = None) -> Words:
+    """The words of ``texts``; a null text has none.
+
+    ``between`` flags the bytes that separate words, a line feed among them. With ``hashed``, a word's
+    code covers only so many of its first bytes.
+    """
     texts = [t or b"" for t in texts]
     data = b"\n".join(texts) + b"\n"
     raw = np.frombuffer(data, dtype=np.uint8)
-    space = SPACE[raw]
+    space = between[raw]
     edge = np.flatnonzero(space[1:] != space[:-1]) + 1
     if not space[0]:
         edge = np.concatenate([[0], edge])
     start, end = edge[0::2], edge[1::2]
     begins = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-    return Words(data, start, end, _codes(raw, start, end), np.searchsorted(start, begins), begins)
+    until = end if hashed is None else np.minimum(end, start + hashed)
+    return Words(data, start, end, word_codes(raw, start, until), np.searchsorted(start, begins), begins)
 
 
 def in_blocks(texts: Sequence[bytes | None], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
