@@ -88,13 +88,16 @@ def near_words(words: DataFrame) -> DataFrame:
     """Pairs of near words among the distinct ``word`` of 2 * ``SHORTEST`` or more characters: columns ``a`` and ``b``, each pair once."""
     frequent = words.sparkSession.sparkContext.broadcast(frequent_grams(words))
     lists = materialize(words.select("word").mapInArrow(_lists(frequent), "word string, length int, gram string"))
-    base = lists.filter(F.char_length("word") == F.col("length"))
-    a = base.select("length", "gram", F.col("word").alias("a"))
-    b = lists.select(F.col("length").alias("length_b"), F.col("gram").alias("gram_b"), F.col("word").alias("b"))
+    # One edit leaves the first or the last half of a word as it was; that spares most exact comparisons.
+    half = F.floor(F.col("length") / 2).cast("int")
+    halves = lists.withColumns({"head": F.hash(F.left("word", half)), "tail": F.hash(F.right("word", half))})
+    a = halves.filter(F.char_length("word") == F.col("length")).withColumnRenamed("word", "a")
+    b = halves.select(F.col("word").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("length", "gram", "head", "tail")])
     listed = (F.col("length") == F.col("length_b")) & (F.col("gram") == F.col("gram_b"))
+    likely = (F.col("head") == F.col("head_b")) | (F.col("tail") == F.col("tail_b"))
     # Of two words of one length the smaller comes first; otherwise the shorter.
     ordered = (F.char_length("b") > F.col("length")) | (F.col("a") < F.col("b"))
-    return a.join(b, listed & ordered & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
+    return a.join(b, listed & likely & ordered & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
 
 
 def group_spellings(runs: DataFrame, word_column: str = "word", least_length: int = 7, least_count: int = 2, times: int = 10) -> DataFrame:
