@@ -146,6 +146,22 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     fs.deleteOnExit(jpath)
 
 
+def remove_own(spark: SparkSession, path: str | None) -> None:
+    """Remove a folder that this run made; ``None`` is ignored."""
+    if path is not None:
+        fs, jpath = _fs(spark, path)
+        fs.delete(jpath, True)
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give the folder ``source`` the name ``target``, in one step where the file system can."""
+    fs, jpath = _fs(spark, source)
+    new = spark._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(jpath, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system."""
     fs, jpath = _fs(spark, path)

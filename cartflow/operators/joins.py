@@ -9,11 +9,12 @@ overwhelms the driver or the executors.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from cartflow.catalog import delete_at_exit, shared_folder
+from cartflow.catalog import delete_at_exit, remove_own, shared_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -29,6 +30,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_table(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``df`` written out and read back by ``spark``, for the length of a block; the table is removed after it."""
+    spark = spark or df.sparkSession
+    path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own(spark, path)
+
+
 def sized_join(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
     """Join ``big`` with ``small`` written out first, so that Spark plans by its size in bytes."""
     return big.join(materialize(small), on, how)

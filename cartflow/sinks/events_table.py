@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartflow.catalog import has_commits
+from cartflow.catalog import has_commits, path_exists
 from cartflow.schemas import PARTITION_COLUMNS
 
 
@@ -57,6 +57,15 @@ def refuse_streamed(spark: SparkSession, path: str) -> None:
         raise StreamedTable(f"{path} is written by a stream; land these rows through it")
 
 
+class UnfinishedRewrite(RuntimeError):
+    """An append to a table of which some partitions are about to be replaced."""
+
+
+def pending_rewrite(path: str) -> str:
+    """Where the replacement of partitions of the table at ``path`` is prepared."""
+    return f"{path.rstrip('/')}_rewrite"
+
+
 def write_events(
     df: DataFrame,
     path: str,
@@ -69,8 +78,11 @@ def write_events(
 
     Refused for a folder that a stream writes: readers follow the stream's commit log, so the rows
     would never show. Backfill such a table through its stream.
+    Refused, too, while a replacement of partitions is unfinished.
     """
     refuse_streamed(df.sparkSession, path)
+    if path_exists(df.sparkSession, f"{pending_rewrite(path)}/partitions/_SUCCESS"):
+        raise UnfinishedRewrite(f"partitions of {path} are being replaced; call finish_rewrite first")
     out = cluster_by_partition(df, partition_by) if cluster else df
     out.write.mode(mode).format(fmt).partitionBy(*partition_by).save(path)
 
