@@ -6,9 +6,12 @@ with a smaller id. Every word that a repeated window covers is removed; the firs
 How it scales: equal windows hold the same *anchor*, the word group (of ``gram`` words) with the
 least hash. Documents are cut into runs of windows that share an anchor, only anchors of two or more
 documents go on, and all runs of an anchor meet in one shard. Each shard builds a compressed
-full-text index (``fm_index``) of its runs and streams them through it by backward search. An anchor
-that more than ``crowd`` documents hold, such as a notice on every page, is too much for one shard:
-its windows are told apart by a hash of all their words, which Spark counts as it counts any key.
+full-text index (``fm_index``) of its runs and streams them through it by backward search.
+
+Runs of an anchor that very many documents hold, such as a notice on every page, are thinned out first. Runs
+with the same words fold into one. Where too many different ones are left, because the notice stands in
+different surroundings, each run is halved and its halves meet by the words that all their windows
+hold. The half inside the notice is the same everywhere and folds; the half at its edge is halved again.
 """
 
 from __future__ import annotations
@@ -23,11 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.llm.fm_index import FMIndex
-from cartflow.llm.words import gram_codes, in_blocks, mix, words_of
+from cartflow.llm.words import gram_codes, in_blocks, words_of
 from cartflow.operators.joins import materialize
 
 ALL_WORDS = 2**31 - 1
-_SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _window_minimum(code: np.ndarray, span: int) -> np.ndarray:
@@ -69,41 +71,80 @@ def _runs(window: int, gram: int):
     return run
 
 
-def _passages(window: int):
-    """Cut the words of each run out of its text; runs of crowded anchors become single windows."""
+def _passages(window: int, gram: int):
+    """Cut the words of each run out of its text. Runs of crowded anchors say how many words stand ``before`` the anchor."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, runs = batch.column("text").to_pylist(), batch.column("runs").to_pylist()
             for lo, hi in in_blocks(texts, 1 << 18):
                 words = words_of(texts[lo:hi])
-                out: dict[str, list] = {n: [] for n in ("row", "at", "windows", "anchor", "check", "words")}
+                out: dict[str, list] = {n: [] for n in ("row", "at", "windows", "anchor", "before", "words")}
                 for row in range(lo, hi):
                     base = int(words.first[row - lo])
                     for r in runs[row]:
-                        a, n = base + r["at"], r["windows"]
+                        pieces = [(0, r["windows"], None)]
                         if r["crowded"]:
-                            code = words.code[a : a + n + window - 1]
-                            out["row"] += [row] * n
-                            out["at"] += range(r["at"], r["at"] + n)
-                            out["windows"] += [1] * n
-                            out["anchor"] += gram_codes(code, window).view(np.int64).tolist()
-                            out["check"] += gram_codes(mix(code ^ _SECOND), window).view(np.int64).tolist()
-                            out["words"] += [None] * n
-                        else:
-                            piece = words.data[words.start[a] : words.end[a + n + window - 2]]
-                            for k, v in zip(out, (row, r["at"], n, r["anchor"], None, b" ".join(piece.split())), strict=True):
+                            # An anchor that stands in the run more than once cuts it: its first place in a window counts.
+                            code = words.code[base + r["at"] : base + r["at"] + r["windows"] + window - 1]
+                            places = np.flatnonzero(gram_codes(code, gram).view(np.int64) == r["anchor"])
+                            place = places[np.searchsorted(places, np.arange(r["windows"]))]
+                            begin = np.flatnonzero(np.diff(place, prepend=-1))
+                            pieces = [(i, n, p - i) for i, n, p in zip(
+                                begin.tolist(), np.diff(np.append(begin, len(place))).tolist(), place[begin].tolist(), strict=True)]
+                        for skip, n, before in pieces:
+                            at = r["at"] + skip
+                            piece = words.data[words.start[base + at] : words.end[base + at + n + window - 2]]
+                            for k, v in zip(out, (row, at, n, r["anchor"], before, b" ".join(piece.split())), strict=True):
                                 out[k].append(v)
                 row = pa.array(out["row"], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(row), batch.column("key").take(row), pa.array(out["at"], pa.int32()),
                      pa.array(out["windows"], pa.int32()), pa.array(out["anchor"], pa.int64()),
-                     pa.array(out["check"], pa.int64()), pa.array(out["words"], pa.binary())],
-                    names=["id", "key", "at", "windows", "anchor", "check", "words"])
+                     pa.array(out["before"], pa.int32()), pa.array(out["words"], pa.string())],
+                    names=["id", "key", "at", "windows", "anchor", "before", "words"])
 
     return run
 
 
+def _thin_out(runs: DataFrame, window: int, gram: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Settle runs of crowded anchors until at most ``crowd`` different ones meet.
+
+    Equal windows have equally many words before the anchor. Runs are cut by that number, into ever smaller
+    ranges, and meet by the words that all windows of a range hold. Returns spans known to be repeats, and
+    the runs that are left to search, with new anchors.
+    """
+    columns = ["id", "key", "at", "windows", "words"]
+    settled, calm = runs.limit(0).select(*columns[:4]), runs.limit(0).select(*columns, "anchor")
+    most = window - gram  # words before an anchor
+    span = 1 << most.bit_length()
+    runs = runs.select(*columns, "before", F.lit(0).alias("low"))
+    while not runs.isEmpty():
+        words = F.split("words", " ")
+        wide = F.least(F.col("low") + span - 1, F.greatest(F.lit(most), F.col("low"))) - F.col("low")
+        common = F.slice(words, F.col("before") - F.col("low") + 1, window - wide)
+        parts = materialize(runs.withColumns({"anchor": F.xxhash64(common, "low"), "same": F.sha2(F.concat_ws(" ", "before", "words"), 256)}))
+        first = parts.groupBy("anchor", "same").agg(F.min("id").alias("first"))
+        kinds = first.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+        # Written out, so that Spark can split the join where one run has a large share of the rows.
+        first = materialize(first.join(kinds, "anchor", "left"))
+        joined = parts.join(first, ["anchor", "same"])
+        settled = settled.unionByName(joined.filter("id > first").select(*columns[:4]))
+        own = joined.filter("id = first and kinds is not null")
+        calm = calm.unionByName(own.filter(F.col("kinds") <= crowd).select(*columns, "anchor"))
+
+        span //= 2
+        upper = F.greatest(F.least(F.col("before") - F.col("low") - span + 1, F.col("windows")), F.lit(0))
+        halves = F.array(
+            F.struct("at", upper.alias("windows"), "before", (F.col("low") + span).alias("low"),
+                     F.array_join(F.slice(words, 1, upper + window - 1), " ").alias("words")),
+            F.struct((F.col("at") + upper).alias("at"), (F.col("windows") - upper).alias("windows"), (F.col("before") - upper).alias("before"), "low",
+                     F.array_join(F.slice(words, upper + 1, F.size(words)), " ").alias("words")))
+        crowded = own.filter(F.col("kinds") > crowd).select("id", "key", F.explode(F.filter(halves, lambda h: h["windows"] > 0)).alias("half"))
+        runs = materialize(crowded.select("id", "key", "half.*"))
+    return settled, calm
+
+
 def repeated_windows(ids: np.ndarray, texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows of ``texts`` that also start in a text with a smaller id, as (text, first word).
 
@@ -136,7 +177,7 @@ def _search(window: int):
         copies = shard.loc[shard["id"] > earliest, ["id", "key", "at", "windows"]]
         own = shard[shard["id"] == earliest]
         once = own.drop_duplicates("words")
-        text, at = repeated_windows(once["id"].to_numpy(), once["words"].tolist(), window)
+        text, at = repeated_windows(once["id"].to_numpy(), once["words"].str.encode("utf-8").tolist(), window)
         # Neighbouring windows become one row.
         new = np.ones(len(text), dtype=bool)
         new[1:] = (text[1:] != text[:-1]) | (at[1:] != at[:-1] + 1)
@@ -223,15 +264,10 @@ def remove_repeated_passages(
     holders = holders.filter("first < last").select("anchor", (F.col("n") > crowd).alias("crowded"))
     wanted = runs.join(holders, "anchor").groupBy("id", "key").agg(F.collect_list(F.struct("at", "windows", "anchor", "crowded")).alias("runs"))
     passages = materialize(rows.join(wanted, ["id", "key"]).mapInArrow(
-        _passages(window), f"id {id_type}, key long, at int, windows int, anchor long, check long, words binary"))
-
-    shared = passages.filter("words is null")
-    # Written out, so that Spark can split the join where one passage has a large share of the windows.
-    earliest = shared.groupBy("anchor", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    earliest = materialize(earliest.filter("first < last").select("anchor", "check", "first"))
-    crowded = shared.join(earliest, ["anchor", "check"]).filter("id > first").select("id", "key", "at", "windows")
+        _passages(window, gram), f"id {id_type}, key long, at int, windows int, anchor long, before int, words string"))
+    settled, thinned = _thin_out(passages.filter("before is not null"), window, gram, crowd)
 
-    single = passages.filter("words is not null")
+    single = passages.filter("before is null").drop("before").unionByName(thinned)
     volume = single.agg(F.sum(F.col("windows") + F.lit(window))).first()[0] or 0
     shards = max(int(volume // shard_words) + 1, 1)
     found = (
@@ -240,7 +276,7 @@ def remove_repeated_passages(
     )
 
     whole = copies.select("id", "key", F.lit(0).alias("at"), F.lit(ALL_WORDS - window).alias("windows"))
-    spans = crowded.unionByName(found).unionByName(whole).groupBy("id", "key").agg(
+    spans = settled.unionByName(found).unionByName(whole).groupBy("id", "key").agg(
         F.collect_list(F.struct("at", "windows")).alias("_spans"))
     spans = spans.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "_spans")
 
