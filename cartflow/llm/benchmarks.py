@@ -1,8 +1,12 @@
 """Training documents that hold test items, word for word or edited.
 
-Every word group of a test item is a seed, so that an edit hides only the groups it touches. Passages
-of documents around seeds join the items that share them, and a Smith-Waterman alignment of the words
-scores how much of the item the passage holds, changes included.
+Rare word groups of a test item are its seeds. Passages of documents around seeds join the items that share
+them, and a Smith-Waterman alignment of the words scores how much of the item the passage holds, changes
+included.
+
+A group is rare if it stands in few different surroundings. An item that many documents copy keeps its
+seeds, since its groups always have the same neighbours, while a phrase such as "one of the" has none and is
+left out. So edited copies are found however often the item itself was copied.
 """
 
 from __future__ import annotations
@@ -16,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.words import gram_codes, in_blocks, words_of
+from cartflow.llm.flags import flag_table, is_set
+from cartflow.llm.words import gram_codes, in_blocks, mix, words_of
 from cartflow.operators.joins import materialize
 
-SLOTS = 1 << 24
+SLOT_BITS = 24
 MATCH, CHANGE, GAP = 2, -1, -1
 _PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -38,7 +43,7 @@ def _grams(texts: list[str | None], n: int):
 
 
 def _slot(code: np.ndarray) -> np.ndarray:
-    return (code & np.uint64(SLOTS - 1)).astype(np.int64)
+    return (code & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
 
 
 def _item_grams(n: int):
@@ -52,6 +57,25 @@ def _item_grams(n: int):
     return run
 
 
+def _surroundings(known, n: int):
+    """Word groups that items may hold, each with a hash of the words next to it."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for lo, hi in in_blocks(texts):
+                words, owner, at, code = _grams(texts[lo:hi], n)
+                hit = is_set(known.value, _slot(code))
+                at, code = at[hit], code[hit]
+                inside = np.append(words.code, np.uint64(0))
+                before = np.where(at > words.first[owner[at]], inside[at - 1], 0)
+                after = np.where(at + n < words.first[owner[at] + 1], inside[np.minimum(at + n, len(words.code))], 0)
+                pairs = np.unique(np.stack([code, mix(before ^ mix(after + np.uint64(1)))]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0].view(np.int64)), pa.array(pairs[1].view(np.int64))], names=["gram", "around"])
+
+    return run
+
+
 def _passages(known, n: int, reach: int):
     """Passages around possible seeds: those less than ``reach`` words apart share one."""
 
@@ -60,7 +84,7 @@ def _passages(known, n: int, reach: int):
             texts = batch.column("text").to_pylist()
             for lo, hi in in_blocks(texts):
                 words, owner, at, code = _grams(texts[lo:hi], n)
-                hit = known.value[_slot(code)]
+                hit = is_set(known.value, _slot(code))
                 at, code = at[hit], code[hit]
                 new = np.flatnonzero(np.diff(at, prepend=-reach - 1) > reach) if len(at) else np.empty(0, dtype=np.int64)
                 new = np.union1d(new, np.flatnonzero(np.diff(owner[at], prepend=-1))) if len(at) else new
@@ -117,6 +141,39 @@ def _scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("id"), batch.column("item"), batch.column("at"), pa.array(out)], names=["id", "item", "at", "score"])
 
 
+def candidate_passages(texts: DataFrame, tests: DataFrame, gram: int = 3, rare: float = 0.001) -> DataFrame:
+    """Passages that share a seed with an item: ``id``, ``item``, ``at``, ``passage`` and the item's ``text``.
+
+    ``texts`` has ``id`` and ``text``, ``tests`` has ``item`` and ``text``. A word group in more different
+    surroundings than the share ``rare`` of the documents, or than 100, is no seed.
+    """
+    context = texts.sparkSession.sparkContext
+    id_type, item_type = texts.schema["id"].dataType.simpleString(), tests.schema["item"].dataType.simpleString()
+    named = texts.limit(0).select("id", F.lit(None).cast(item_type).alias("item"), F.lit(0).cast("long").alias("at"), F.lit(b"").alias("passage"), "text")
+
+    own = materialize(tests.mapInArrow(_item_grams(gram), f"item {item_type}, at long, gram long"))
+    slot = F.col("gram").bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
+    flags = flag_table(own.select(slot.alias("flag")), SLOT_BITS)
+    if flags is None:
+        return named
+    found = texts.mapInArrow(_surroundings(context.broadcast(flags), gram), "gram long, around long")
+    found = found.groupBy("gram").agg(F.approx_count_distinct("around").alias("places"))
+    seeds = materialize(own.select("item", "gram").distinct().join(found.filter(F.col("places") <= max(100, rare * texts.count())), "gram").select("item", "gram"))
+    flags = flag_table(seeds.select(slot.alias("flag")), SLOT_BITS)
+    if flags is None:
+        return named
+
+    # A passage reaches as far as the longest item could.
+    reach = int(own.agg(F.max("at")).first()[0]) + gram
+    passages = texts.mapInArrow(_passages(context.broadcast(flags), gram, reach), f"id {id_type}, at long, grams array<long>, passage binary")
+    passages = materialize(passages.withColumn("number", F.monotonically_increasing_id()))
+    # Only numbers meet; a passage is fetched once for each item that it may hold.
+    pairs = passages.select("number", F.explode("grams").alias("gram")).join(seeds, "gram").select("number", "item").distinct()
+    named = tests.select(F.col("item").alias("_item"), "text").distinct()
+    paired = passages.join(materialize(pairs), "number").join(named, F.col("item").eqNullSafe(F.col("_item")))
+    return paired.select("id", "item", "at", "passage", "text")
+
+
 def find_test_items(
     docs: DataFrame,
     items: DataFrame,
@@ -126,46 +183,32 @@ def find_test_items(
     item_text_column: str = "text",
     gram: int = 3,
     least_score: float = 0.6,
+    rare: float = 0.001,
 ) -> DataFrame:
     """Pairs of a document and a test item that it holds: ids, ``score`` and ``at``.
 
     ``score`` is the alignment's share of a full match, at least ``least_score``; ``at`` is the word at
-    which the best passage starts. A copy is found if any ``gram`` consecutive words of the item
-    are left as they were. Case and ASCII punctuation are ignored.
+    which the best passage starts. A copy is found if any ``gram`` consecutive words of the item are left as
+    they were and rare: in surroundings that are no more than the share ``rare`` of the documents, or 100. Case and
+    ASCII punctuation are ignored.
 
     - Null and empty texts, and items of fewer than ``gram`` words, match nothing.
     - Repeated documents or items give one row for each pair of ids; null ids count as an id.
     - Other columns are ignored. An empty table on either side gives an empty result.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     tests = items.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
     id_type, item_type = texts.schema["id"].dataType.simpleString(), tests.schema["item"].dataType.simpleString()
-
-    def known(grams: DataFrame):
-        """A table of ``SLOTS`` flags for the hashes; its size does not depend on the data."""
-        flags = np.zeros(SLOTS, dtype=bool)
-        slot = F.col("gram").bitwiseAND(F.lit(SLOTS - 1))
-        flags[[r[0] for r in grams.select(slot).distinct().collect()]] = True
-        return spark.sparkContext.broadcast(flags)
-
-    own = materialize(tests.mapInArrow(_item_grams(gram), f"item {item_type}, at long, gram long"))
-    seeds = materialize(own.select("item", "gram").distinct())
-
-    # A passage reaches as far as the longest item could.
-    reach = own.agg(F.max("at")).first()[0]
-    reach = gram if reach is None else int(reach) + gram
-    passages = materialize(texts.mapInArrow(_passages(known(seeds), gram, reach), f"id {id_type}, at long, grams array<long>, passage binary"))
-    pairs = passages.select("id", "at", "passage", F.explode("grams").alias("gram")).join(seeds, "gram")
-    pairs = pairs.select("id", "at", "passage", "item").distinct()
-    named = tests.select(F.col("item").alias("_item"), "text").distinct()
-    scored = pairs.join(named, F.col("item").eqNullSafe(F.col("_item"))).select("id", "item", "at", "passage", "text").mapInArrow(
-        _scores, f"id {id_type}, item {item_type}, at long, score double")
+    scored = candidate_passages(texts, tests, gram, rare).mapInArrow(_scores, f"id {id_type}, item {item_type}, at long, score double")
     best = scored.filter(F.col("score") >= least_score).groupBy("id", "item").agg(F.max(F.struct("score", (-F.col("at")).alias("at"))).alias("best"))
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.score", (-F.col("best.at")).alias("at"))
 
 
-def remove_test_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a test item; options as for :func:`find_test_items`."""
-    found = find_test_items(docs, items, id_column, **options).select(F.col(id_column).alias("_found")).distinct()
-    return docs.join(found, F.col(id_column).eqNullSafe(F.col("_found")), "left_anti")
+def remove_test_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents that hold a test item; options as for :func:`find_test_items`.
+
+    Rows that share an id, or have none, are judged each by its own text.
+    """
+    rows = docs.withColumn("_row", F.struct(id_column, F.xxhash64(text_column).alias("text")))
+    found = find_test_items(rows, items, "_row", text_column, **options).select("_row").distinct()
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)

@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.llm.flags import flag_table, is_set
 from cartflow.llm.words import in_blocks, mix, word_codes, words_of
 from cartflow.operators.joins import materialize
 
@@ -29,7 +30,6 @@ BETWEEN = np.zeros(256, dtype=bool)
 BETWEEN[[b for b in range(128) if not chr(b).isalpha()]] = True
 FIRST_LENGTH = 4
 FLAG_BITS = 27
-PAGE = 32_768  # flags in one bitmap that Spark builds
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,8 +58,7 @@ def _count_prefixes(flags: Broadcast | None, before: int, length: int):
                     at = np.arange(len(row))
                 else:
                     flag = _flag(words.code, lang_code[lang[row]])
-                    known = (flags.value[flag >> 3] >> (flag & 7).astype(np.uint8)) & 1
-                    at = np.flatnonzero((words.end - words.start > before) & (known > 0))
+                    at = np.flatnonzero((words.end - words.start > before) & is_set(flags.value, flag))
                 row, start, size = row[at], words.start[at], (words.end - words.start)[at]
                 whole, end = size <= length, start + np.minimum(size, length)
                 code = word_codes(np.frombuffer(words.data, dtype=np.uint8), start, end) if len(at) else np.empty(0, np.uint64)
@@ -79,18 +78,6 @@ def _count_prefixes(flags: Broadcast | None, before: int, length: int):
     return run
 
 
-def _flagged(prefixes: DataFrame) -> np.ndarray | None:
-    """The flags of ``prefixes`` as packed bits; at most ``2 ** FLAG_BITS`` of them, whatever the data. None if there are none."""
-    pages = prefixes.groupBy((F.col("flag") / PAGE).cast("int").alias("page")).agg(
-        F.bitmap_construct_agg(F.col("flag") % PAGE).alias("bits")).collect()
-    if not pages:
-        return None
-    bits = np.zeros((1 << FLAG_BITS) // 8, dtype=np.uint8)
-    for p in pages:
-        bits[p["page"] * PAGE // 8 : (p["page"] + 1) * PAGE // 8] = np.frombuffer(p["bits"], dtype=np.uint8)
-    return bits
-
-
 def frequent_terms(docs: DataFrame, least_docs: int = 30) -> DataFrame:
     """Terms that at least ``least_docs`` documents of a language hold, from ``lang``, ``source`` and ``text`` (bytes).
 
@@ -104,7 +91,7 @@ def frequent_terms(docs: DataFrame, least_docs: int = 30) -> DataFrame:
         counted = materialize(counted.groupBy("lang", "source", "term", "flag").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")))
         terms = counted.filter("flag is null")
         complete = terms if complete is None else complete.unionByName(terms)
-        bits = _flagged(counted.filter((F.col("flag").isNotNull()) & (F.col("docs") >= least_docs)))
+        bits = flag_table(counted.filter(F.col("flag").isNotNull() & (F.col("docs") >= least_docs)), FLAG_BITS)
         if bits is None:
             break
         flags, before, length = context.broadcast(bits), length, length * 2

@@ -1,6 +1,10 @@
+import random
+from collections import Counter
+
 import numpy as np
 
-from cartflow.llm.benchmarks import align, find_test_items, remove_test_items
+from cartflow.llm.benchmarks import align, candidate_passages, find_test_items, remove_test_items
+from cartflow.llm.words import words_of
 
 ITEM = "Which of these seven grey stones did the old miller carry over the frozen river before dawn"
 
@@ -44,3 +48,46 @@ def test_alignment_equals_cell_by_cell():
     r = np.random.default_rng(1)
     pairs = [(r.integers(1, 5, r.integers(0, 12)).astype(np.uint64), r.integers(1, 5, r.integers(0, 30)).astype(np.uint64)) for _ in range(200)]
     assert align([a for a, _ in pairs], [b for _, b in pairs]).tolist() == [plain_score(a.tolist(), b.tolist()) for a, b in pairs]
+
+
+def made_up_corpus(rng):
+    """Invented items, one of them much copied, filler that shares common phrases, and copies with every fifth word replaced."""
+    vocabulary = [f"w{k}" for k in range(4000)]
+
+    def text(n):
+        return rng.choices(vocabulary, k=n)
+
+    items = [text(rng.randint(15, 57)) for _ in range(40)]
+    for item in items:
+        item[5:8] = ["one", "of", "the"]
+    docs = [text(30) + ["one", "of", "the"] + text(30) for _ in range(400)]
+    docs += [text(10) + items[0] + text(10) for _ in range(150)]
+    planted = {}
+    for i, item in enumerate(items):
+        for offset in range(5):
+            planted[len(docs), i] = True
+            docs.append(text(20) + [f"new{k}" if k % 5 == offset else w for k, w in enumerate(item)] + text(20))
+    return [(i, " ".join(t)) for i, t in enumerate(items)], [(d, " ".join(t)) for d, t in enumerate(docs)], set(planted)
+
+
+def test_edited_copies_are_found_and_common_phrases_align_nothing(spark):
+    items, docs, planted = made_up_corpus(random.Random(11))
+    tests, texts = spark.createDataFrame(items, "item long, text string"), spark.createDataFrame(docs, "id long, text string").repartition(3)
+    tried = {(r.id, r.item) for r in candidate_passages(texts, tests).select("id", "item").collect()}
+    assert len(tried - planted - {(d, 0) for d in range(400, 550)}) <= 20
+    found = {(r.id, r.item) for r in find_test_items(texts, tests, "id", item_column="item").collect()}
+    assert {(d, 0) for d in range(400, 550)} <= found and len(found & planted) >= 0.9 * len(planted)
+
+    # Every pair compared in full.
+    codes = [words_of([t.encode()]).code for _, t in docs]
+    for i, item in items[:8]:
+        code = words_of([item.encode()]).code
+        scores = np.concatenate([align([code] * len(codes[k : k + 50]), codes[k : k + 50]) for k in range(0, len(codes), 50)])
+        assert {(d, i) for d in np.flatnonzero(scores >= 0.6).tolist()} == {f for f in found if f[1] == i}
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    item = " ".join(f"q{k}" for k in range(20))
+    docs = [(1, f"so {item} it is"), (1, "clean text"), (None, item), (None, "also clean"), (None, None), (2, "")]
+    left = remove_test_items(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([(7, item), (8, None)], "item_id int, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter([(1, "clean text"), (None, "also clean"), (None, None), (2, "")])
