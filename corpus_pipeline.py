@@ -1,7 +1,10 @@
 """From raw documents to token ids, as five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return documents with
-the columns they came with; the last returns the tokens.
+the columns they came with; the last returns the tokens. Only ``text`` and ``n_chars`` ever change: columns that
+an operator adds are dropped, and documents' own columns of the same names stay as they are.
+
+Every stage takes an empty table, and rows with nulls in any column.
 """
 
 from __future__ import annotations
@@ -15,9 +18,20 @@ from cartflow.operators.joins import materialize
 from cartflow.sources.dataset import read_table
 
 
+def _set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns of these names renamed, and how to name them back."""
+    held = {c: f"_own_{c}" for c in names if c in docs.columns}
+    return docs.withColumnsRenamed(held), {new: old for old, new in held.items()}
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that their labelled neighbours call good."""
-    return scored_documents(spark, docs, data_dir).filter(F.col("score") >= GOOD_SCORE).select(*docs.columns)
+    """Documents that their labelled neighbours call good.
+
+    A null text counts as an empty one, and all empty texts get one score. Repeated rows stay or go together.
+    """
+    free, names = _set_aside(docs, "score")
+    good = scored_documents(spark, free, data_dir).filter(F.col("score") >= GOOD_SCORE)
+    return good.select(*free.columns).withColumnsRenamed(names)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,19 +50,29 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones hold; those left without a word go."""
-    left = repeats.remove_repeated_passages(docs)
+    """Documents without the passages that earlier ones hold; those that lose all their words go.
+
+    Null and empty texts stay. Rows that share an id are judged each by its own text, and rows without
+    an id stay whole. ``n_chars``, where documents have it, follows the text.
+    """
+    free, names = _set_aside(docs, "n_words", "n_removed")
+    left = repeats.remove_repeated_passages(free)
     left = left.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*free.columns).withColumnsRenamed(names)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
+    """Documents that hold no item of the benchmark, word for word or edited.
+
+    Null and empty texts hold none. Rows that share an id, or have none, are judged each by its own text.
+    """
     return benchmarks.remove_test_items(docs, read_table(spark, data_dir, "benchmark", spread_out=False))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """``doc_id`` and token ``ids`` of each row, repeated ones included; none for a null or empty text."""
     return encode_documents(docs)
 
 
