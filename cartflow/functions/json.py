@@ -16,8 +16,6 @@ code generation and run on every executor without Python.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +31,8 @@ def payload_text(value: Column | str) -> Column:
 def parse_struct(text: Column, schema: T.StructType) -> Column:
     """Tolerant parse of ``text`` into ``schema``; bad fields become null.
 
-    A string is no number, also where it reads ``"NaN"`` or ``"Infinity"``; the bare words are.
+    A string is no number, also where it reads ``"NaN"`` or ``"Infinity"``; the bare words are. Only payloads
+    with such a value are read a second time, to tell which it was.
     """
     parsed = F.from_json(text, schema, PERMISSIVE)
     numbers = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
@@ -43,7 +42,7 @@ def parse_struct(text: Column, schema: T.StructType) -> Column:
     def without_quoted(row: Column) -> Column:
         for name in numbers:
             value = row[name]
-            quoted = text.rlike("[\"']" + re.escape(name) + "[\"']\\s*:\\s*[\"']")
+            quoted = F.coalesce(variant_kind(F.try_element_at(tolerant_map(text, "variant"), F.lit(name))) == "string", F.lit(False))
             row = row.withField(name, F.when(~((F.isnan(value) | (F.abs(value) == float("inf"))) & quoted), value))
         return row
 

@@ -113,14 +113,33 @@ def _type_names(rows: list) -> dict[tuple, str]:
     return names
 
 
-def discover_fields(messages: DataFrame, known: T.StructType = TABLE_SCHEMA) -> DataFrame:
-    """Top-level payload fields absent from ``known``: ``field_name``, ``data_type``, ``messages``."""
+def _fold_case(rows: list) -> list[dict]:
+    """Counts of paths that differ only by case, taken together under the first spelling in code point order."""
+    spelled: dict[tuple, str] = {}
+    merged: dict[tuple, list] = defaultdict(lambda: [0, False])
+    for r in rows:
+        low = tuple(name.lower() for name in r["path"])
+        for k, name in enumerate(r["path"], 1):
+            spelled[low[:k]] = min(spelled.get(low[:k], name), name)
+        count = merged[low, r["kind"]]
+        count[0] += r["values"]
+        count[1] |= bool(r["fractional"])
+    return [{"path": [spelled[low[:k]] for k in range(1, len(low) + 1)], "kind": kind, "values": n, "fractional": fractional}
+            for (low, kind), (n, fractional) in merged.items()]
+
+
+def discover_fields(messages: DataFrame, known: T.StructType = TABLE_SCHEMA, fold_case: bool = False) -> DataFrame:
+    """Top-level payload fields absent from ``known``: ``field_name``, ``data_type``, ``messages``.
+
+    With ``fold_case``, fields and subfields that differ only by case are one, as they are to a catalog.
+    """
     spark = messages.sparkSession
     payloads = messages.select(payload_text("value").alias("payload"))
     known_lower = [f.name.lower() for f in known.fields]
     # The setting counts when the parse runs, and everything runs here.
     with last_key_wins(spark):
         rows = field_kind_counts(payloads).collect()
+    rows = _fold_case(rows) if fold_case else rows
     types = _type_names(rows)
     totals: dict[str, int] = defaultdict(int)
     for r in rows:
@@ -162,14 +181,6 @@ def _ddl_type(type_name: str) -> T.DataType:
     return T.StructType.fromDDL(f"x {quoted}").fields[0].dataType
 
 
-def schema_report(schema: T.StructType, partition_by=PARTITION_COLUMNS,
-                  discovered: list[tuple[str, str]] | None = None) -> list[tuple[int, str, str, bool]]:
-    """``(position, column_name, data_type, is_partition)`` per column of ``schema``.
-
-    With ``discovered``, positions after the current columns list every
-    discovered ``(name, type)`` alphabetically, as found.
-    """
-    cols = [(f.name, sql_type(f.dataType)) for f in schema.fields]
-    if discovered is not None:
-        cols += sorted(discovered)
-    return [(i + 1, n, t, n in partition_by) for i, (n, t) in enumerate(cols)]
+def schema_report(schema: T.StructType, partition_by=PARTITION_COLUMNS) -> list[tuple[int, str, str, bool]]:
+    """``(position, column_name, data_type, is_partition)`` per column of ``schema``."""
+    return [(i, f.name, sql_type(f.dataType), f.name in partition_by) for i, f in enumerate(schema.fields, 1)]

@@ -76,15 +76,20 @@ def discover_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolve_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen a fresh events table by the discovered fields; report its columns in order."""
+    """Land the topic, widen its table by the fields found in it, restart the stream, and report the table's columns in order.
+
+    Fields that differ only by case share a column, since the catalog ignores case.
+    """
     wh = run_warehouse(spark, "evolve_table_schema")
     name = _table_name(spark, "events")
-    ensure_table(spark, name, TABLE_SCHEMA, wh.table_path("events"))
-    found = [(r.field_name, r.data_type) for r in discover_new_fields(spark, data_dir).collect()]
-    wider = evolved_schema(TABLE_SCHEMA, found)
-    add_columns(spark, name, T.StructType(wider.fields[len(TABLE_SCHEMA.fields):]))
-    report = schema_report(TABLE_SCHEMA, discovered=found)
-    return spark.createDataFrame(report, "position int, column_name string, data_type string, is_partition boolean")
+    _run(spark, LandingConfig(source=_source(data_dir, "event_messages"), warehouse=wh.root, catalog_name=name))
+    found = discover_fields(read_table(spark, data_dir, "event_messages"), TABLE_SCHEMA, fold_case=True).collect()
+    wider = evolved_schema(TABLE_SCHEMA, [(r.field_name, r.data_type) for r in found])
+    new = wider.fields[len(TABLE_SCHEMA.fields):]
+    add_columns(spark, name, T.StructType(new))
+    _run(spark, LandingConfig(source=_source(data_dir, "event_messages"), warehouse=wh.root, catalog_name=name,
+                              table_schema=wider, parse_schema=T.StructType(list(BASE_SCHEMA.fields) + new)))
+    return spark.createDataFrame(schema_report(wider), "position int, column_name string, data_type string, is_partition boolean")
 
 
 def land_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +151,7 @@ def land_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     schema, name, path = history.schema, _table_name(spark, "events"), wh.table_path("events")
     ensure_table(spark, name, schema, path, PARTITION_COLUMNS)
     for new, read in (("event_messages", ("event_messages",)), ("message_tail", ("event_messages", "message_tail"))):
-        found = [(r.field_name, r.data_type) for r in discover_fields(read_table(spark, data_dir, new), schema).collect()]
+        found = [(r.field_name, r.data_type) for r in discover_fields(read_table(spark, data_dir, new), schema, fold_case=True).collect()]
         wider = evolved_schema(schema, found)
         add_columns(spark, name, T.StructType(wider.fields[len(schema.fields):]))
         schema = wider
