@@ -182,6 +182,29 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
             raise OSError(f"could not move {name} from {source} to {target}")
 
 
+def move_tree(spark: SparkSession, source: str, target: str) -> None:
+    """Move all data files below folder ``source`` into the same subfolders of ``target``, each in one step.
+
+    Called again after a stop, it moves those that are left.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs, folder = _fs(spark, source)
+    root = fs.getFileStatus(folder).getPath().toString()
+    found, files = fs.listFiles(folder, True), []
+    while found.hasNext():
+        files.append(found.next().getPath())
+    made = set()
+    for file in files:
+        if file.getName().startswith(("_", ".")):
+            continue
+        place = target + file.getParent().toString()[len(root):]
+        if place not in made:
+            fs.mkdirs(path(place))
+            made.add(place)
+        if not fs.rename(file, path(path(place), file.getName())):
+            raise OSError(f"could not move {file.getName()} from {source} to {target}")
+
+
 def has_commits(spark: SparkSession, path: str) -> bool:
     """Whether a streaming file sink at ``path`` has committed any batch."""
     fs, jpath = _fs(spark, f"{path.rstrip('/')}/_spark_metadata")
