@@ -14,6 +14,7 @@ pass cheap and avoids caching the whole parsed topic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -42,26 +43,26 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def landed_rows(messages: DataFrame, schema: T.StructType = BASE_SCHEMA,
-                table_schema: T.StructType = TABLE_SCHEMA) -> DataFrame:
-    """Rows the landing gate lets through, in the table's columns and order."""
-    parsed = parse_messages(messages, schema, keep=())
-    return conform(parsed.filter(lands()), table_schema)
+                table_schema: T.StructType = TABLE_SCHEMA, carry: Sequence[str] = ()) -> DataFrame:
+    """Rows the landing gate lets through, in the table's columns and order, then the messages' ``carry`` columns."""
+    parsed = parse_messages(messages, schema, keep=carry)
+    return conform(parsed.filter(lands()), table_schema, extra=carry)
 
 
-def rejected_rows(messages: DataFrame, observation: Observation | str | None = None) -> DataFrame:
+def rejected_rows(messages: DataFrame, observation: Observation | str | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Every message the gate refuses: partition, offset, raw payload and first reason.
 
     With an ``observation`` (an ``Observation`` in batch, a metric name on a
     stream), the outcome of every message, not only of the refused ones, is
     counted as the rows are produced.
     """
-    parsed = parse_messages(messages, GATE_SCHEMA, keep=("partition", "offset"), keep_payload=True)
+    parsed = parse_messages(messages, GATE_SCHEMA, keep=("partition", "offset", *carry), keep_payload=True)
     if observation is not None:
         parsed = parsed.observe(observation, *outcome_counters())
     return (
         parsed.withColumn("reason", reject_reason())
         .filter(F.col("reason").isNotNull())
-        .select("partition", "offset", F.col("payload").alias("value"), "reason")
+        .select("partition", "offset", F.col("payload").alias("value"), "reason", *carry)
     )
 
 
@@ -81,9 +82,11 @@ class LandingRun:
 
 
 def land_messages(messages: DataFrame, warehouse: Warehouse, table: str = "events",
-                  fmt: str = "parquet") -> LandingRun:
+                  fmt: str = "parquet", carry: Sequence[str] = ()) -> LandingRun:
     """Append landed rows to the table and rejects to its quarantine; count outcomes.
 
+    ``carry`` names columns of the messages that both keep beside their own.
+
     The two appends are independent jobs and are submitted together, so the
     quarantine pass uses the cores the table write leaves idle. The outcome
     counts are gathered with ``observe`` during the quarantine pass, which
@@ -91,15 +94,15 @@ def land_messages(messages: DataFrame, warehouse: Warehouse, table: str = "event
     """
     run = LandingRun(warehouse.table_path(table), warehouse.quarantine_path(table))
     with ThreadPoolExecutor(max_workers=1) as pool:
-        table_write = pool.submit(write_events, landed_rows(messages), run.table_path, fmt=fmt)
-        _write_rejects(messages, run, fmt)
+        table_write = pool.submit(write_events, landed_rows(messages, carry=carry), run.table_path, fmt=fmt)
+        _write_rejects(messages, run, fmt, carry)
         table_write.result()
     return run
 
 
-def _write_rejects(messages: DataFrame, run: LandingRun, fmt: str) -> None:
+def _write_rejects(messages: DataFrame, run: LandingRun, fmt: str, carry: Sequence[str]) -> None:
     counted = Observation("landing_outcomes")
-    write_quarantine(rejected_rows(messages, counted), run.quarantine_path, fmt=fmt)
+    write_quarantine(rejected_rows(messages, counted, carry), run.quarantine_path, fmt=fmt)
     run.outcomes = dict(counted.get)
 
 

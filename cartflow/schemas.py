@@ -80,6 +80,9 @@ TOPIC_SCHEMA = _struct([
     ("timestampType", I),
 ])
 
+# What a message carries beside its payload, as a broker's source gives it.
+HEADERS = T.StructField("headers", T.ArrayType(_struct([("key", S), ("value", T.BinaryType())])))
+
 # The request log of the ingest endpoint.
 REQUEST_SCHEMA = _struct([
     ("request_id", T.LongType()), ("received_at", T.TimestampType()),

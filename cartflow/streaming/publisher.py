@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartflow.catalog import move_files, path_exists
 from cartflow.operators.ingest import report_rows
 from cartflow.schemas import REQUEST_SCHEMA
+from cartflow.sinks.topic import ends_path
 
 PUBLISH_QUERY = "request_publisher"
 
@@ -61,6 +62,7 @@ def start_publisher(
             report.coalesce(1).write.mode("overwrite").parquet(f"{staging}/report")
         # The marker's folder is the point from which the batch is fixed.
         move_files(spark, f"{staging}/report", marker)
+        move_files(spark, f"{staging}/topic_ends", ends_path(topic_path))
         move_files(spark, f"{staging}/topic", topic_path)
         move_files(spark, f"{staging}/rejects", rejects_path)
 

@@ -122,8 +122,8 @@ def test_publish_then_land(spark, scratch):
               json.dumps(variant(user_id=1001.0, event_id="e9"))]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id long, body string")
     wh = Warehouse(scratch)
-    published = publishing.publish(df, wh.topic_path("t"), wh.quarantine_path("requests"), partitions=2)
-    assert published.count() == 3
+    publishing.publish(df, wh.topic_path("t"), wh.quarantine_path("requests"), partitions=2)
+    assert sorted(r.request_id for r in publishing.read_published(spark, wh.topic_path("t")).collect()) == [0, 1, 3]
     t = read_topic_batch(spark, wh.topic_path("t"))
     assert t.schema == TOPIC_SCHEMA
     offs = sorted((r.partition, r.offset) for r in t.collect())
