@@ -19,15 +19,14 @@ from cartflow.operators.evolution import discover_fields, evolved_schema, schema
 from cartflow.operators.parse import conform, decode_payload, parse_events, parse_messages
 from cartflow.operators.quality import lands
 from cartflow.plans.landing import land_messages
-from cartflow.plans.streams import _run, _source
+from cartflow.plans.streams import land_topic
 from cartflow.schemas import (
     BASE_SCHEMA, FULL_SCHEMA, FULL_TABLE_SCHEMA, PARTITION_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA,
-    WIDENED_COLUMNS, quote,
+    WIDENED_COLUMNS,
 )
 from cartflow.sinks.events_table import write_events
 from cartflow.sources.dataset import read_table
 from cartflow.sources.events_table import read_events
-from cartflow.streaming.pipeline import LandingConfig
 
 EXTRAS_SCHEMA = T.StructType(
     list(TABLE_SCHEMA.fields) + [T.StructField("extras", T.MapType(T.StringType(), T.StringType()), True)]
@@ -82,13 +81,12 @@ def evolve_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = run_warehouse(spark, "evolve_table_schema")
     name = _table_name(spark, "events")
-    _run(spark, LandingConfig(source=_source(data_dir, "event_messages"), warehouse=wh.root, catalog_name=name))
+    land_topic(spark, wh, data_dir, ("event_messages",), name=name)
     found = discover_fields(read_table(spark, data_dir, "event_messages"), TABLE_SCHEMA, fold_case=True).collect()
     wider = evolved_schema(TABLE_SCHEMA, [(r.field_name, r.data_type) for r in found])
     new = wider.fields[len(TABLE_SCHEMA.fields):]
     add_columns(spark, name, T.StructType(new))
-    _run(spark, LandingConfig(source=_source(data_dir, "event_messages"), warehouse=wh.root, catalog_name=name,
-                              table_schema=wider, parse_schema=T.StructType(list(BASE_SCHEMA.fields) + new)))
+    land_topic(spark, wh, data_dir, ("event_messages",), name=name, new_fields=new)
     return spark.createDataFrame(schema_report(wider), "position int, column_name string, data_type string, is_partition boolean")
 
 
@@ -143,19 +141,18 @@ def land_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     The table starts with the columns of ``event_history``. Before each run of the stream, the fields of
     the messages it will read are discovered and those the table lacks are added as nullable columns. The
     first run lands ``event_messages``; the second resumes its checkpoint, with the wider schema, and
-    lands the tail read after the stop. Returns the rows of ``event_history``, null in the new
+    lands the tail read after the stop. Returns the table: the rows of ``event_history``, null in the new
     columns, with the landed ones.
     """
     wh = run_warehouse(spark, "land_with_schema_evolution")
     history = conform(read_table(spark, data_dir, "event_history", spread_out=False), TABLE_SCHEMA)
     schema, name, path = history.schema, _table_name(spark, "events"), wh.table_path("events")
     ensure_table(spark, name, schema, path, PARTITION_COLUMNS)
+    write_events(history, path)
     for new, read in (("event_messages", ("event_messages",)), ("message_tail", ("event_messages", "message_tail"))):
         found = [(r.field_name, r.data_type) for r in discover_fields(read_table(spark, data_dir, new), schema, fold_case=True).collect()]
         wider = evolved_schema(schema, found)
         add_columns(spark, name, T.StructType(wider.fields[len(schema.fields):]))
         schema = wider
-        _run(spark, LandingConfig(
-            source=_source(data_dir, *read), warehouse=wh.root, catalog_name=name, table_schema=schema,
-            parse_schema=T.StructType(list(BASE_SCHEMA.fields) + schema.fields[len(TABLE_SCHEMA.fields):])))
-    return history.unionByName(read_events(spark, path, schema=schema), allowMissingColumns=True).select(*map(quote, schema.names))
+        land_topic(spark, wh, data_dir, read, name=name, new_fields=schema.fields[len(TABLE_SCHEMA.fields):])
+    return read_events(spark, path, schema=schema)

@@ -21,10 +21,10 @@ from cartflow.streaming.pipeline import LandingConfig, shuffle_partitions, topic
 COUNTS_QUERY = "event_type_counts"
 
 
-def running_counts(messages: DataFrame) -> DataFrame:
-    """Landed rows per exact event type, as a streaming aggregate."""
-    parsed = parse_messages(messages, GATE_SCHEMA, keep=())
-    return parsed.filter(lands()).groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
+def landed_types(messages: DataFrame) -> DataFrame:
+    """The place in the topic and the event type of each message that lands."""
+    place = ("topic", "partition", "offset")
+    return parse_messages(messages, GATE_SCHEMA, keep=place).filter(lands()).select(*place, "event_type")
 
 
 def start_counts(spark: SparkSession, config: LandingConfig, warehouse: Warehouse) -> tuple[StreamingQuery, str]:
@@ -39,7 +39,7 @@ def start_counts(spark: SparkSession, config: LandingConfig, warehouse: Warehous
 
 
 def _start(spark: SparkSession, config: LandingConfig, warehouse: Warehouse, out: str, publish):
-    counts = running_counts(topic_stream(spark, config))
+    counts = topic_stream(spark, config, landed_types).groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
     w = (counts.writeStream.queryName(COUNTS_QUERY).outputMode("complete")
          .option("checkpointLocation", warehouse.checkpoint_path(COUNTS_QUERY)).foreachBatch(publish))
     if config.processing_time:

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 STATE_SCHEMA = T.StructType([T.StructField("ranges", T.StringType())])
-BLOCK = 1 << 20
+BLOCK = 1 << 16
 
 # Ship this module's functions to the Python workers by value, so executors
 # need only pandas and numpy, not an installed copy of this package.

@@ -24,12 +24,18 @@ PAYMENT_FIELDS = T.StructType([FULL_SCHEMA[name] for name in (*REQUIRED_FIELDS,
 COUNTS_SCHEMA = "hour_start timestamp, payment_method string, attempts bigint, failures bigint, batch bigint"
 
 
-def payment_counts(messages: DataFrame) -> DataFrame:
-    """Attempts and failures among the messages that land, per hour of the event's own time and payment method."""
-    landed = parse_messages(messages, PAYMENT_FIELDS, keep=()).filter(lands())
-    payments = landed.filter(F.col("event_type").isin("payment_success", "payment_failure"))
+def payments(messages: DataFrame) -> DataFrame:
+    """The place in the topic, hour of the event's own time, method and type of each payment that lands."""
+    place = ("topic", "partition", "offset")
+    landed = parse_messages(messages, PAYMENT_FIELDS, keep=place).filter(lands())
+    found = landed.filter(F.col("event_type").isin("payment_success", "payment_failure"))
+    return found.select(*place, hour_of(F.col("timestamp")).alias("hour"), "payment_method", "event_type")
+
+
+def payment_counts(found: DataFrame) -> DataFrame:
+    """Attempts and failures per hour and payment method."""
     failed = F.when(F.col("event_type") == "payment_failure", 1)
-    return payments.groupBy(F.timestamp_micros(hour_of(F.col("timestamp"))).alias("hour_start"), "payment_method").agg(
+    return found.groupBy(F.timestamp_micros("hour").alias("hour_start"), "payment_method").agg(
         F.count(F.lit(1)).alias("attempts"), F.count(failed).alias("failures"))
 
 
@@ -41,7 +47,7 @@ def start_payment_watch(spark: SparkSession, config: LandingConfig, warehouse: W
         changed.coalesce(1).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     with shuffle_partitions(spark, config.state_partitions):
-        writer = payment_counts(topic_stream(spark, config)).writeStream.queryName(PAYMENTS_QUERY).outputMode("update")
+        writer = payment_counts(topic_stream(spark, config, payments)).writeStream.queryName(PAYMENTS_QUERY).outputMode("update")
         writer = writer.option("checkpointLocation", warehouse.checkpoint_path(PAYMENTS_QUERY)).foreachBatch(emit)
         if config.processing_time:
             writer = writer.trigger(processingTime=config.processing_time)

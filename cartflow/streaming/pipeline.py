@@ -21,6 +21,7 @@ which is what a broker source guarantees by itself.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -140,10 +141,16 @@ class LandingPipeline:
         return progress.get("observedMetrics", {}).get("landing_outcomes", {})
 
 
-def topic_stream(spark: SparkSession, config: LandingConfig) -> DataFrame:
-    """The topic as a stream, once per offset when it is file-backed."""
+def topic_stream(spark: SparkSession, config: LandingConfig,
+                 prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages) -> DataFrame:
+    """The topic as a stream, once per offset when it is file-backed.
+
+    ``prepare`` is applied first. It must keep ``topic``, ``partition`` and ``offset``, and spares the
+    once-per-offset step, which runs in Python, rows and columns that the query does not need.
+    """
     src = read_topic(spark, config.source, fmt=config.source_format,
                      max_files_per_trigger=config.max_files_per_trigger, **config.source_options)
+    src = prepare(src)
     if config.once_per_offset and config.source_format != "kafka":
         src = drop_consumed(src)
     return src
