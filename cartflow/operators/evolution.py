@@ -16,15 +16,14 @@ Field names equal to a table column when compared case-insensitively are not
 new; new names are compared case-sensitively among themselves.
 
 Each nesting level is a distributed pass over the previous level's object
-values, which are few and are written to the checkpoint folder; only the
-per-path kind counts, one row per distinct field path, reach the driver to be
-assembled into type names.
+values, which are few and are written to the checkpoint folder. Type names are
+then put together from the deepest level up, so objects keyed by ids, with a
+path of their own for every id, stay on the executors.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +33,6 @@ from cartflow.functions.json import last_key_wins, payload_text, tolerant_map, v
 from cartflow.operators.joins import materialize
 from cartflow.schemas import PARTITION_COLUMNS, TABLE_SCHEMA, quote
 
-KIND_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "array": "STRING"}
-
 
 def _entries(objects: DataFrame) -> DataFrame:
     """``(path, text)`` of JSON objects -> one row per non-null member: path, kind, text, fractional."""
@@ -57,96 +54,74 @@ def _entries(objects: DataFrame) -> DataFrame:
     )
 
 
-def field_kind_counts(payloads: DataFrame, text_col: str = "payload") -> DataFrame:
-    """Per field path (top level and nested): count of values of each JSON kind.
+def field_kind_counts(payloads: DataFrame, text_col: str = "payload") -> list[DataFrame]:
+    """Count of values of each JSON kind per field path: one written table per nesting level, top level first.
 
-    Output: ``path`` (array of names), ``kind``, ``values``, ``fractional``.
+    Columns: ``path`` (array of names), ``kind``, ``values``, ``fractional``.
     """
     level = payloads.select(F.array().cast("array<string>").alias("path"), F.col(text_col).alias("text"))
     level = level.filter(tolerant_map(F.col("text")).isNotNull())
-    counts: DataFrame | None = None
+    counts = []
     while True:
         entries = _entries(level)
-        agg = entries.groupBy("path", "kind").agg(
+        counts.append(materialize(entries.groupBy("path", "kind").agg(
             F.count(F.lit(1)).alias("values"),
             F.max(F.col("fractional").cast("int")).cast("boolean").alias("fractional"),
-        )
-        counts = agg if counts is None else counts.unionByName(agg)
+        )))
+        if counts[-1].filter("kind = 'object'").isEmpty():
+            return counts
         # Only object values go one level down; they are few, so they are written
         # out and the next level starts from the written copy.
         level = materialize(entries.filter(F.col("kind") == "object").select("path", "text"))
-        if level.isEmpty():
-            return counts
 
 
-def _type_names(rows: list) -> dict[tuple, str]:
-    """Assemble SQL type names per path from ``(path, kind, values, fractional)`` rows."""
-    by_path: dict[tuple, dict[str, tuple[int, bool]]] = defaultdict(dict)
-    for r in rows:
-        by_path[tuple(r["path"])][r["kind"]] = (r["values"], bool(r["fractional"]))
-    children: dict[tuple, list[str]] = defaultdict(list)
-    for p in by_path:
-        if len(p) > 1:
-            children[p[:-1]].append(p[-1])
-    names: dict[tuple, str] = {}
-
-    def name(p: tuple) -> str:
-        if p in names:
-            return names[p]
-        kinds = by_path[p]
-        top = max(v for v, _ in kinds.values())
-        winners = [k for k, (v, _) in kinds.items() if v == top]
-        if len(winners) > 1:
-            out = "STRING"
-        elif winners[0] == "number":
-            out = "DOUBLE" if kinds["number"][1] else "BIGINT"
-        elif winners[0] == "object":
-            subs = sorted(set(children.get(p, [])))
-            out = "STRUCT<" + ", ".join(f"{s}: {name(p + (s,))}" for s in subs) + ">"
-        else:
-            out = KIND_TYPES[winners[0]]
-        names[p] = out
-        return out
-
-    for p in by_path:
-        name(p)
-    return names
-
-
-def _fold_case(rows: list) -> list[dict]:
-    """Counts of paths that differ only by case, taken together under the first spelling in code point order."""
-    spelled: dict[tuple, str] = {}
-    merged: dict[tuple, list] = defaultdict(lambda: [0, False])
-    for r in rows:
-        low = tuple(name.lower() for name in r["path"])
-        for k, name in enumerate(r["path"], 1):
-            spelled[low[:k]] = min(spelled.get(low[:k], name), name)
-        count = merged[low, r["kind"]]
-        count[0] += r["values"]
-        count[1] |= bool(r["fractional"])
-    return [{"path": [spelled[low[:k]] for k in range(1, len(low) + 1)], "kind": kind, "values": n, "fractional": fractional}
-            for (low, kind), (n, fractional) in merged.items()]
+def _typed_fields(counts: DataFrame, members: DataFrame | None, fold_case: bool) -> DataFrame:
+    """One row per field of a level: ``place`` (its path, for comparing), ``name``, ``type`` and ``values``.
+
+    ``members`` has the text of the subfields for each ``place`` that holds any.
+    """
+    place = F.transform("path", F.lower) if fold_case else F.col("path")
+    spelled = counts.withColumns({"place": place, "name": F.element_at("path", -1)})
+    by_kind = spelled.groupBy("place", "kind").agg(
+        F.min("name").alias("name"), F.sum("values").alias("values"), F.max("fractional").alias("fractional"))
+    kinds = F.sort_array(F.collect_list(F.struct("values", "kind", "fractional")), asc=False)
+    fields = by_kind.groupBy("place").agg(F.min("name").alias("name"), F.sum("values").alias("values"), kinds.alias("kinds"))
+    fields = fields.join(members, "place", "left") if members is not None else fields.withColumn("members", F.lit(""))
+    most, next_most = F.get("kinds", F.lit(0)), F.get("kinds", F.lit(1))
+    name = (
+        F.when(most["values"] == next_most["values"], "STRING")
+        .when(most["kind"] == "number", F.when(most["fractional"], "DOUBLE").otherwise("BIGINT"))
+        .when(most["kind"] == "object", F.concat(F.lit("STRUCT<"), F.coalesce("members", F.lit("")), F.lit(">")))
+        .when(most["kind"] == "boolean", "BOOLEAN")
+        .otherwise("STRING")
+    )
+    return fields.select("place", "name", name.alias("type"), "values")
+
+
+def _members(fields: DataFrame) -> DataFrame:
+    """The fields of a level as text for the object that holds them: ``place`` and ``members``."""
+    holder = F.slice("place", F.lit(1), F.size("place") - 1).alias("place")
+    inside = F.sort_array(F.collect_list(F.struct("name", "type")))
+    text = F.array_join(F.transform(inside, lambda m: F.concat(m["name"], F.lit(": "), m["type"])), ", ")
+    return fields.select(holder, "name", "type").groupBy("place").agg(text.alias("members"))
 
 
 def discover_fields(messages: DataFrame, known: T.StructType = TABLE_SCHEMA, fold_case: bool = False) -> DataFrame:
     """Top-level payload fields absent from ``known``: ``field_name``, ``data_type``, ``messages``.
 
-    With ``fold_case``, fields and subfields that differ only by case are one, as they are to a catalog.
+    With ``fold_case``, fields and subfields that differ only by case are one, under the first spelling in
+    code point order, as they are to a catalog.
     """
-    spark = messages.sparkSession
     payloads = messages.select(payload_text("value").alias("payload"))
-    known_lower = [f.name.lower() for f in known.fields]
-    # The setting counts when the parse runs, and everything runs here.
-    with last_key_wins(spark):
-        rows = field_kind_counts(payloads).collect()
-    rows = _fold_case(rows) if fold_case else rows
-    types = _type_names(rows)
-    totals: dict[str, int] = defaultdict(int)
-    for r in rows:
-        if len(r["path"]) == 1:
-            totals[r["path"][0]] += r["values"]
-    out = [(n, types[(n,)], totals[n]) for n in sorted(totals) if n.lower() not in known_lower]
-    return spark.createDataFrame(out, "field_name string, data_type string, messages bigint")
+    # The setting counts when the parse runs, and all parsing runs here.
+    with last_key_wins(messages.sparkSession):
+        levels = field_kind_counts(payloads)
+    members = None
+    for counts in reversed(levels[1:]):
+        members = _members(_typed_fields(counts, members, fold_case))
+    fields = _typed_fields(levels[0], members, fold_case)
+    new = fields.filter(~F.lower("name").isin([f.name.lower() for f in known.fields]))
+    return new.select(F.col("name").alias("field_name"), F.col("type").alias("data_type"), F.col("values").alias("messages")).orderBy("field_name")
 
 
 def sql_type(dt: T.DataType) -> str:
