@@ -2,7 +2,7 @@
 
 Two variable-order Markov models are counted from URLs that are known to be good or bad. A URL gets the
 mean, over its characters, of the log ratio of the two models' probabilities; the bar between the two
-groups is set from the scores of the known URLs. All steps are DataFrame expressions.
+groups is set from known URLs that the models did not learn from. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -73,6 +73,8 @@ def log_ratios(known: DataFrame, order: int, smoothing: float) -> DataFrame:
     ``known`` has ``gram``, ``good`` and ``bad`` counts. A longer context counts in proportion to how
     often it was seen; for the rest, the next shorter one decides.
     """
+    # All characters together are the context of size 0: two sums, not a window over the whole table.
+    total = known.agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).first()
     table = known
     chance = {"good": F.lit(1 / len(ALPHABET)), "bad": F.lit(1 / len(ALPHABET))}
     for size in range(1, order + 2):
@@ -80,7 +82,8 @@ def log_ratios(known: DataFrame, order: int, smoothing: float) -> DataFrame:
         seen, context = Window.partitionBy(tail), Window.partitionBy(F.substring(tail, 1, size - 1))
         for model in chance:
             ahead = F.sum(model).over(seen) + smoothing * chance[model]
-            table = table.withColumn(f"{model}_{size}", ahead / (F.sum(model).over(context) + smoothing))
+            behind = F.sum(model).over(context) if size > 1 else F.lit(total[model])
+            table = table.withColumn(f"{model}_{size}", ahead / (behind + smoothing))
             chance[model] = F.col(f"{model}_{size}")
     return table.select("gram", F.log(chance["good"] / chance["bad"]).alias("ratio"))
 
@@ -94,10 +97,11 @@ def judge_urls(
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` (the one that decided), ``verdict`` and ``score``.
 
-    URLs that a rule allows or blocks teach the models, each distinct URL once; they judge the others.
-    ``score`` is the mean log ratio, above 0 where accepted URLs are likelier. The bar lies equally many
-    standard deviations from the mean scores of both known groups. Without examples of both, URLs
-    that no rule fits are allowed, and ``score`` is null.
+    URLs that a rule allows or blocks teach the models, each distinct URL once, but for a fifth of them, chosen
+    by a checksum, which set the bar. ``score`` is the mean log ratio, above 0 where accepted URLs are likelier.
+    The bar lies equally many standard deviations from the mean scores of both groups held back, and at 0 if
+    one of those is empty. If the models have no examples of one kind, URLs that no rule fits are allowed,
+    and ``score`` is null.
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule; the models judge it
     by its characters. Equal URLs get equal results. Input columns of the added names are replaced. An
@@ -108,20 +112,21 @@ def judge_urls(
     df = df.withColumn("_rule", apply_rules(F.col("host"), F.col("path"), rules))
 
     urls = materialize(df.groupBy(F.coalesce(url_column, F.lit("")).alias("url")).agg(F.first("_rule.verdict").alias("known")))
-    good, bad = (F.count(F.when(F.col("known") == v, 1)) for v in ("allow", "block"))
+    held_back = F.crc32("url") % 5 == 0
+    good, bad = (F.count(F.when((F.col("known") == v) & ~held_back, 1)) for v in ("allow", "block"))
     grams = _grams(urls, order).groupBy("gram").agg(good.alias("good"), bad.alias("bad"))
     # One row for each of at most len(ALPHABET) ** (order + 1) grams: a few dozen MB at most.
     ratios = F.broadcast(materialize(log_ratios(grams, order, smoothing)))
     scores = materialize(_grams(urls, order).join(ratios, "gram").groupBy("url", "known").agg(F.avg("ratio").alias("score")))
 
-    groups = {r["known"]: r for r in scores.filter("known is not null").groupBy("known").agg(
-        F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
-    if len(groups) == 2:
-        a, b = groups["allow"], groups["block"]
-        bar = (a["mean"] * (b["spread"] + 1e-9) + b["mean"] * (a["spread"] + 1e-9)) / (a["spread"] + b["spread"] + 2e-9)
+    known = scores.filter("known is not null").groupBy("known", held_back.alias("held_back"))
+    groups = {(r["known"], r["held_back"]): r for r in known.agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
+    score, judged = F.lit(None).cast("double"), F.lit("allow")
+    if ("allow", False) in groups and ("block", False) in groups:
+        bar, a, b = 0.0, groups.get(("allow", True)), groups.get(("block", True))
+        if a and b:
+            bar = (a["mean"] * (b["spread"] + 1e-9) + b["mean"] * (a["spread"] + 1e-9)) / (a["spread"] + b["spread"] + 2e-9)
         score, judged = F.col("score"), F.when(F.col("score") >= bar, "allow").otherwise("block")
-    else:
-        score, judged = F.lit(None).cast("double"), F.lit("allow")
     scores = scores.select(F.col("url").alias("_url"), score.alias("score"))
     joined = df.join(scores, F.coalesce(url_column, F.lit("")) == F.col("_url"))
     return joined.select(*[c for c in df.columns if c != "_rule"], "_rule.rule", F.coalesce("_rule.verdict", judged).alias("verdict"), "score")
