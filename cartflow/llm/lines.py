@@ -61,8 +61,13 @@ def line_code(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(SPACES)))
 
 
-def common_lines(docs: DataFrame, text_column: str = "text", least_documents: int = 10, own_text: float = 0.5) -> DataFrame:
-    """Codes of boilerplate lines: those in ``least_documents`` documents or more, most of them otherwise different.
+def common_lines(
+    docs: DataFrame, text_column: str = "text", least_documents: int = 10, least_share: float = 0.002, own_text: float = 0.5
+) -> DataFrame:
+    """Codes of boilerplate lines: those that many documents hold, most of them otherwise different.
+
+    Many are ``least_documents`` and the share ``least_share`` of all documents, so that a line means the same in
+    a corpus of any size.
 
     A line repeated only because its document was copied is no boilerplate. So each document that holds a line is
     known by its other lines, through the least of their codes: copies, and most near copies, agree in it. There
@@ -78,7 +83,8 @@ def common_lines(docs: DataFrame, text_column: str = "text", least_documents: in
     other = F.when(F.col("code") == F.col("least"), F.col("second")).otherwise(F.col("least"))
     amid = pairs.groupBy("code", other.alias("other")).agg(F.count(F.lit(1)).alias("documents"))
     lines = amid.groupBy("code").agg(F.sum("documents").alias("documents"), F.count("other").alias("different"))
-    return lines.filter((F.col("documents") >= least_documents) & (F.col("different") >= own_text * F.col("documents"))).select("code")
+    many = max(least_documents, least_share * docs.count())
+    return lines.filter((F.col("documents") >= many) & (F.col("different") >= own_text * F.col("documents"))).select("code")
 
 
 def clean_line(line: Column) -> Column:

@@ -58,7 +58,7 @@ def test_common_lines_are_not_those_of_copies(spark):
     df = spark.createDataFrame([(t,) for t in rows], "text string").repartition(5)
     want = spark.createDataFrame([(footer,)], "line string").select(line_code("line")).first()[0]
     assert [r.code for r in common_lines(df).collect()] == [want]
-    assert common_lines(df, least_documents=13).count() == 0 == common_lines(df.limit(0)).count()
+    assert common_lines(df, least_documents=13).count() == common_lines(df, least_share=0.2).count() == 0 == common_lines(df.limit(0)).count()
     got = judge_lines(df)
     assert got.filter("cleaned like '%archive%'").count() == 0 and got.filter("text like '%copied%' and kept").count() == 42
 
