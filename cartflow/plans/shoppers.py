@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.catalog import run_warehouse
-from cartflow.operators import visits
+from cartflow.operators import audience, sales, visits
+from cartflow.plans.evolution import append_to_event_history
 from cartflow.plans.landing import landed_rows
 from cartflow.plans.streams import _fresh, _source
 from cartflow.schemas import FULL_SCHEMA, FULL_TABLE_SCHEMA
@@ -51,3 +52,23 @@ def watch_payment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         query, out = start_payment_watch(spark, config, wh)
         query.awaitTermination()
     return read_payment_counts(spark, out)
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active on each day, and in the week and month up to it, once the topic has landed beside the history."""
+    return audience.active_users(append_to_event_history(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users first seen in a week come back in each later one."""
+    return audience.user_retention(append_to_event_history(spark, data_dir))
+
+
+def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per product and day from paid carts."""
+    return sales.product_sales(_full_events(spark, data_dir))
+
+
+def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shoppers search for, and how often what they found goes into the cart."""
+    return sales.search_terms(_full_events(spark, data_dir))
