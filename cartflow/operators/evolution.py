@@ -35,21 +35,22 @@ from cartflow.schemas import PARTITION_COLUMNS, TABLE_SCHEMA, quote
 
 
 def _entries(objects: DataFrame) -> DataFrame:
-    """``(path, text)`` of JSON objects -> one row per non-null member: path, kind, text, fractional."""
-    kinds = tolerant_map(F.col("text"), "variant")
-    texts = tolerant_map(F.col("text"), "string")
-    exploded = objects.select(
-        "path", F.explode(kinds).alias("name", "v"), texts.alias("_texts")
-    )
-    kind = variant_kind(F.col("v"))
-    member_text = F.try_element_at(F.col("_texts"), F.col("name"))
+    """``(path, text)`` of JSON objects -> one row per non-null member: path, kind, text, fractional.
+
+    Both readings of an object, and the kind of each member, are made inside generators, so that the filters
+    and columns that use them do not repeat them.
+    """
+    both = F.struct(tolerant_map(F.col("text"), "variant").alias("_kinds"), tolerant_map(F.col("text"), "string").alias("_texts"))
+    read = objects.select("path", F.inline(F.array(both))).filter(F.col("_texts").isNotNull())
+    members = F.transform(F.map_entries("_kinds"), lambda member: F.struct(
+        member["key"].alias("name"),
+        variant_kind(member["value"]).alias("kind"),
+        F.try_element_at(F.col("_texts"), member["key"]).alias("text"),
+    ))
     return (
-        exploded.select(
-            F.concat(F.col("path"), F.array(F.col("name"))).alias("path"),
-            kind.alias("kind"),
-            member_text.alias("text"),
-        )
-        .filter(F.col("kind").isNotNull() & (F.col("kind") != "null"))
+        read.select("path", F.inline(members))
+        .filter(F.col("kind") != "null")
+        .select(F.concat(F.col("path"), F.array(F.col("name"))).alias("path"), "kind", "text")
         .withColumn("fractional", (F.col("kind") == "number") & F.col("text").rlike("[.eE]"))
     )
 
@@ -60,7 +61,6 @@ def field_kind_counts(payloads: DataFrame, text_col: str = "payload") -> list[Da
     Columns: ``path`` (array of names), ``kind``, ``values``, ``fractional``.
     """
     level = payloads.select(F.array().cast("array<string>").alias("path"), F.col(text_col).alias("text"))
-    level = level.filter(tolerant_map(F.col("text")).isNotNull())
     counts = []
     while True:
         entries = _entries(level)
