@@ -44,10 +44,20 @@ def copy_table(spark: SparkSession, source: str, name: str, location: str, fmt:
     check_copy(events, read_named(spark, name))
 
 
+def different_partitions(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Partitions of which ``copy`` lacks, adds or changes a row.
+
+    What both hold cancels out, so each table is listed and read once.
+    """
+    more, less = partition_checksums(original), partition_checksums(copy)
+    less = less.withColumns({"rows": -F.col("rows"), "checksum": -F.col("checksum")})
+    left = more.union(less).groupBy(*PARTITION_COLUMNS).agg(F.sum("rows").alias("rows"), F.sum("checksum").alias("checksum"))
+    return left.filter("rows != 0 or checksum != 0").select(*PARTITION_COLUMNS)
+
+
 def check_copy(original: DataFrame, copy: DataFrame) -> None:
     """Fail if any partition of ``copy`` lacks, adds or changes a row."""
-    before, after = partition_checksums(original), partition_checksums(copy)
-    wrong = before.exceptAll(after).union(after.exceptAll(before)).select(*PARTITION_COLUMNS).distinct().limit(20).collect()
+    wrong = different_partitions(original, copy).limit(20).collect()
     if wrong:
         raise IncompleteCopy("these partitions differ: " + ", ".join(f"{r.event_type}/{r.event_date}" for r in wrong))
 

@@ -35,6 +35,12 @@ def test_an_incomplete_copy_is_refused(spark, small_dir):
             migration.check_copy(events, copy)
 
 
+def test_a_copy_is_compared_in_one_reading_of_each_table(spark, small_dir):
+    events = spark.read.parquet(table_location(small_dir, "event_history")).select(*TABLE_SCHEMA.names)
+    plan = migration.different_partitions(events, events.filter("user_id > 0"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 2
+
+
 @pytest.mark.parametrize("moves", [0, 1, 2])
 def test_a_batch_that_stopped_lands_once(spark, scratch, monkeypatch, moves):
     # Made-up messages, one of them bad.
