@@ -15,8 +15,8 @@ most common JSON kind of its values:
 Field names equal to a table column when compared case-insensitively are not
 new; new names are compared case-sensitively among themselves.
 
-Each nesting level is a distributed pass over the previous level's object
-values, which are few and are written to the checkpoint folder. Type names are
+Each nesting level is a distributed pass over the previous level's different
+object values, which are few and are written to the checkpoint folder. Type names are
 then put together from the deepest level up, so objects keyed by ids, with a
 path of their own for every id, stay on the executors.
 """
@@ -24,55 +24,63 @@ path of their own for every id, stay on the executors.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartflow.functions.json import last_key_wins, payload_text, tolerant_map, variant_kind
+from cartflow.functions.json import last_key_wins, payload_text, schema_kind, tolerant_map
 from cartflow.operators.joins import materialize
 from cartflow.schemas import PARTITION_COLUMNS, TABLE_SCHEMA, quote
 
 
-def _entries(objects: DataFrame) -> DataFrame:
-    """``(path, text)`` of JSON objects -> one row per non-null member: path, kind, text, fractional.
+def _entries(objects: DataFrame, known: Sequence[str] = ()) -> DataFrame:
+    """JSON objects in ``text`` -> one row per member: name, schema, text; other columns are kept.
 
-    Both readings of an object, and the kind of each member, are made inside generators, so that the filters
-    and columns that use them do not repeat them.
+    Members called like one of ``known``, in any case, are left out. ``text`` is given for objects and for numbers
+    whose schema does not tell whether they are written with a point or an exponent, else null. It takes a second
+    reading, made only for objects with such members. All reading is done inside generators, so that the filters and
+    columns that use it do not repeat it.
     """
-    both = F.struct(tolerant_map(F.col("text"), "variant").alias("_kinds"), tolerant_map(F.col("text"), "string").alias("_texts"))
-    read = objects.select("path", F.inline(F.array(both))).filter(F.col("_texts").isNotNull())
-    members = F.transform(F.map_entries("_kinds"), lambda member: F.struct(
-        member["key"].alias("name"),
-        variant_kind(member["value"]).alias("kind"),
-        F.try_element_at(F.col("_texts"), member["key"]).alias("text"),
-    ))
-    return (
-        read.select("path", F.inline(members))
-        .filter(F.col("kind") != "null")
-        .select(F.concat(F.col("path"), F.array(F.col("name"))).alias("path"), "kind", "text")
-        .withColumn("fractional", (F.col("kind") == "number") & F.col("text").rlike("[.eE]"))
-    )
-
-
-def field_kind_counts(payloads: DataFrame, text_col: str = "payload") -> list[DataFrame]:
-    """Count of values of each JSON kind per field path: one written table per nesting level, top level first.
-
-    Columns: ``path`` (array of names), ``kind``, ``values``, ``fractional``.
+    kept = [c for c in objects.columns if c != "text"]
+    fields = tolerant_map(F.col("text"), "variant")
+    if known:
+        fields = F.map_filter(fields, lambda name, _: ~F.lower(name).isin([k.lower() for k in known]))
+    typed = F.transform(F.map_entries(fields), lambda m: F.struct(m["key"].alias("name"), F.schema_of_variant(m["value"]).alias("schema")))
+    read = objects.select("text", *kept, F.inline(F.array(F.struct(typed.alias("_typed")))))
+
+    def by_text(member: Column) -> Column:
+        return member["schema"].rlike("^(OBJECT|DOUBLE|DECIMAL.*,0)")
+
+    texts = F.when(F.exists("_typed", by_text), tolerant_map(F.col("text"), "string"))
+    read = read.select(*kept, "_typed", F.inline(F.array(F.struct(texts.alias("_texts")))))
+    return read.select(*kept, F.inline(F.transform("_typed", lambda m: F.struct(
+        m["name"].alias("name"),
+        m["schema"].alias("schema"),
+        F.when(F.col("_texts").isNotNull() & by_text(m), F.try_element_at(F.col("_texts"), m["name"])).alias("text"),
+    ))))
+
+
+def field_kind_counts(payloads: DataFrame, text_col: str = "payload", known: Sequence[str] = ()) -> list[DataFrame]:
+    """Values of each JSON kind per field path: one written table per nesting level, top level first.
+
+    Columns: ``path`` (array of names), ``kind``, ``fractional``, ``text`` (of objects and some numbers, else null)
+    and ``values``, how many there are of these. Top-level fields called like one of ``known`` are left out.
     """
-    level = payloads.select(F.array().cast("array<string>").alias("path"), F.col(text_col).alias("text"))
+    level = payloads.select(F.array().cast("array<string>").alias("path"), F.col(text_col).alias("text"), F.lit(1).cast("long").alias("values"))
     counts = []
     while True:
-        entries = _entries(level)
-        counts.append(materialize(entries.groupBy("path", "kind").agg(
-            F.count(F.lit(1)).alias("values"),
-            F.max(F.col("fractional").cast("int")).cast("boolean").alias("fractional"),
+        # Objects are counted by their text, so one reading gives both the counts and the next level's input.
+        alike = _entries(level, () if counts else known).groupBy("path", "name", "schema", "text").agg(F.sum("values").alias("values"))
+        kind = schema_kind(F.col("schema"))
+        written = F.coalesce(F.col("text").rlike("[.eE]"), F.col("schema").startswith("DECIMAL"))
+        counts.append(materialize(alike.filter(kind != "null").select(
+            F.concat("path", F.array("name")).alias("path"), kind.alias("kind"), ((kind == "number") & written).alias("fractional"), "text", "values",
         )))
-        if counts[-1].filter("kind = 'object'").isEmpty():
+        level = counts[-1].filter("kind = 'object'").select("path", "text", "values")
+        if level.isEmpty():
             return counts
-        # Only object values go one level down; they are few, so they are written
-        # out and the next level starts from the written copy.
-        level = materialize(entries.filter(F.col("kind") == "object").select("path", "text"))
 
 
 def _typed_fields(counts: DataFrame, members: DataFrame | None, fold_case: bool) -> DataFrame:
@@ -115,13 +123,12 @@ def discover_fields(messages: DataFrame, known: T.StructType = TABLE_SCHEMA, fol
     payloads = messages.select(payload_text("value").alias("payload"))
     # The setting counts when the parse runs, and all parsing runs here.
     with last_key_wins(messages.sparkSession):
-        levels = field_kind_counts(payloads)
+        levels = field_kind_counts(payloads, known=known.names)
     members = None
     for counts in reversed(levels[1:]):
         members = _members(_typed_fields(counts, members, fold_case))
     fields = _typed_fields(levels[0], members, fold_case)
-    new = fields.filter(~F.lower("name").isin([f.name.lower() for f in known.fields]))
-    return new.select(F.col("name").alias("field_name"), F.col("type").alias("data_type"), F.col("values").alias("messages")).orderBy("field_name")
+    return fields.select(F.col("name").alias("field_name"), F.col("type").alias("data_type"), F.col("values").alias("messages")).orderBy("field_name")
 
 
 def sql_type(dt: T.DataType) -> str:

@@ -26,7 +26,7 @@ from cartflow.operators.parse import parse_messages
 from cartflow.operators.quality import invalid_records
 from cartflow.plans.landing import landed_rows, rejected_rows
 from cartflow.schemas import BASE_SCHEMA, PARTITION_COLUMNS, TABLE_SCHEMA
-from cartflow.sinks.events_table import refuse_streamed, salt_by_partition
+from cartflow.sinks.events_table import cluster_by_partition, refuse_streamed
 from cartflow.sources.topic import read_topic
 from cartflow.streaming.consumed import unread_messages
 from cartflow.streaming.pipeline import CheckpointMismatch
@@ -45,7 +45,7 @@ class Output:
 
     def write(self, messages: DataFrame, staged: str) -> None:
         rows = self.rows(messages)
-        rows = salt_by_partition(rows, self.partition_by) if self.partition_by else rows
+        rows = cluster_by_partition(rows, self.partition_by)
         rows.write.mode("overwrite").partitionBy(*self.partition_by).format(self.fmt).save(staged)
 
 

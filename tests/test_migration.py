@@ -62,3 +62,18 @@ def test_a_batch_that_stopped_lands_once(spark, scratch, monkeypatch, moves):
     batches.start_batch_landing(spark, *places).awaitTermination()
     assert sorted(r.event_id for r in read_events(spark, places[1]).collect()) == sorted(f"e{i}" for i in range(20))
     assert landing.read_quarantine(spark, places[2]).count() == 1
+
+
+def test_a_batch_leaves_one_file_in_a_small_partition(spark, scratch):
+    # Made-up messages of two types. Small parts are kept apart, as large ones are.
+    events = [variant(event_id=f"e{i}", event_type=f"type{i % 2}") for i in range(60)]
+    topic(spark, events).write.parquet(f"{scratch}/topic")
+    places = (f"{scratch}/topic", f"{scratch}/events", f"{scratch}/quarantine", f"{scratch}/checkpoint")
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")
+    try:
+        batches.start_batch_landing(spark, *places).awaitTermination()
+    finally:
+        spark.conf.unset(joined)
+    landed = read_events(spark, places[1])
+    assert landed.count() == 60 and len(landed.inputFiles()) == 2
